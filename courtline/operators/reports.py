@@ -26,8 +26,12 @@ def _gather(df: DataFrame, key: str, sort_keys: list[Column], fields: list[str],
 
 
 def season_report(records: DataFrame, team_games: DataFrame, teams: DataFrame, players: DataFrame,
-                  conferences: DataFrame) -> DataFrame:
-    """Summary, standings, leaders, series, bracket, champion and completion per regular season."""
+                  conferences: DataFrame, series: DataFrame | None = None,
+                  rounds: DataFrame | None = None) -> DataFrame:
+    """Summary, standings, leaders, series, bracket, champion and completion per regular season.
+
+    ``series`` and ``rounds`` may be passed in when already computed.
+    """
     summaries = sc.season_summaries(team_games)
     summary = summaries.select(
         "season_label",
@@ -41,8 +45,9 @@ def season_report(records: DataFrame, team_games: DataFrame, teams: DataFrame, p
         ld.season_leaders(records, teams, players), "season_label", [F.col("category"), F.col("rank")],
         ["category", "rank", "source_person_id", "display_name", "team_tricode", "total", "per_game"],
         "leaders")
-    series = po.playoff_series(team_games, teams)
-    rounds = po.with_rounds(series, po.infer_playoff_rounds(series, conferences))
+    series = po.playoff_series(team_games, teams) if series is None else series
+    if rounds is None:
+        rounds = po.with_rounds(series, po.infer_playoff_rounds(series, conferences))
     series_rows = _gather(
         rounds.withColumn("round", F.col("inferred_round")), "season_label",
         [F.col("round"), F.col("latest_game_date").isNull(), F.col("latest_game_date"), F.col("series_key")],

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.operators import records as rec
-from courtline.operators import scores, star
-from courtline.session import prepare
+from courtline.operators import playoffs, scores, star
+from courtline.session import checkpoint_root, prepare
 from courtline.sources.listings import read_game_listings
 from courtline.sources.tables import read_table
 
@@ -81,7 +81,25 @@ class Build:
 
     @cached_property
     def team_games(self) -> DataFrame:
-        return scores.team_game_scores(self.records, self.games, self.teams)
+        """Points per game and team, written to the checkpoint folder once.
+
+        It is two rows per game, far smaller than the records, and the playoff
+        and report jobs join it with itself many times; cutting its lineage
+        keeps those plans small.
+        """
+        checkpoint_root(self.spark)
+        return scores.team_game_scores(self.records, self.games, self.teams).checkpoint(eager=True)
+
+    @cached_property
+    def series(self) -> DataFrame:
+        """Playoff series, one row per series, with its lineage cut like ``team_games``."""
+        return playoffs.playoff_series(self.team_games, self.teams).checkpoint(eager=True)
+
+    @cached_property
+    def series_rounds(self) -> DataFrame:
+        """Playoff series with inferred rounds and round names."""
+        rounds = playoffs.infer_playoff_rounds(self.series, self.conferences)
+        return playoffs.with_rounds(self.series, rounds).checkpoint(eager=True)
 
     @cached_property
     def titles(self) -> DataFrame:

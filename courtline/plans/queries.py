@@ -17,9 +17,20 @@ from courtline.operators import records as rec
 from courtline.operators import reports as rp
 from courtline.operators import scores as sc
 from courtline.operators import star
+from courtline.operators import coverage as cov
+from courtline.operators import incremental as inc
+from courtline.operators import store as st
+from courtline.operators.ordering import number_in_order
+from courtline.plans import warehouse as wh
 from courtline.plans.build import Build
+from courtline.schemas import INGEST_ORDER
+from courtline.session import run_folder
 from courtline.sources import box_scores as bx
 from courtline.sources.tables import read_table
+from courtline.streaming import dashboard as db
+from courtline.streaming import events as ev
+from courtline.streaming import jobs as sj
+from courtline.streaming import live as lv
 
 
 # Sources and cleaning -------------------------------------------------------
@@ -250,7 +261,7 @@ def team_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conference_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     b = Build(spark, data_dir)
-    return ld.conference_standings(sc.standings(b.team_games), b.conferences, po.playoff_series(b.team_games, b.teams))
+    return ld.conference_standings(sc.standings(b.team_games), b.conferences, b.series)
 
 
 # Playoffs -------------------------------------------------------------------------------
@@ -262,7 +273,7 @@ def playoff_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_playoff_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     b = Build(spark, data_dir)
-    return po.infer_playoff_rounds(po.playoff_series(b.team_games, b.teams), b.conferences)
+    return po.infer_playoff_rounds(b.series, b.conferences)
 
 
 def season_champions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,8 +282,7 @@ def season_champions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _series_rounds(b: Build) -> DataFrame:
-    series = po.playoff_series(b.team_games, b.teams)
-    return po.with_rounds(series, po.infer_playoff_rounds(series, b.conferences))
+    return b.series_rounds
 
 
 def playoff_bracket(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -288,9 +298,135 @@ def playoffs_complete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def season_report(spark: SparkSession, data_dir: str) -> DataFrame:
     b = Build(spark, data_dir)
-    return rp.season_report(b.records, b.team_games, b.teams, b.players, b.conferences)
+    return rp.season_report(b.records, b.team_games, b.teams, b.players, b.conferences,
+                            series=b.series, rounds=b.series_rounds)
 
 
 def team_report(spark: SparkSession, data_dir: str) -> DataFrame:
     b = Build(spark, data_dir)
     return rp.team_report(b.records, b.team_games, b.teams, b.players)
+
+
+# Incremental loading and coverage -------------------------------------------------------
+
+def load_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inc.load_watermarks(Build(spark, data_dir).games)
+
+
+def discover_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = Build(spark, data_dir)
+    return inc.discover_games(b.listings, inc.load_watermarks(b.games))
+
+
+def already_loaded_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = Build(spark, data_dir)
+    return inc.already_loaded_games(inc.discover_games(b.listings, inc.load_watermarks(b.games)), b.loaded_game_ids())
+
+
+def new_games_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = Build(spark, data_dir)
+    wm = inc.load_watermarks(b.games)
+    return inc.new_games_by_date(inc.discover_games(b.listings, wm), wm, b.loaded_game_ids())
+
+
+def new_games_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = Build(spark, data_dir)
+    wm = inc.load_watermarks(b.games)
+    return inc.new_games_by_id(inc.discover_games(b.listings, wm, mode="id"), wm)
+
+
+def season_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inc.season_slices(spark, read_table(spark, data_dir, "game_listings"))
+
+
+def coverage_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = Build(spark, data_dir)
+    return cov.coverage_manifest(b.listings, cov.landed_game_ids(bx.parse_lines(b.lines)), b.table("failed_downloads"))
+
+
+def coverage_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cov.coverage_status(coverage_manifest(spark, data_dir))
+
+
+def pack_box_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return st.pack_box_scores(Build(spark, data_dir).records)
+
+
+def store_game_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return st.store_game_listings(Build(spark, data_dir).listings, run_folder(spark, "listings"))
+
+
+def batch_load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wh.batch_load_warehouse(spark, data_dir, run_folder(spark, "warehouse"))
+
+
+def refresh_summary_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = run_folder(spark, "warehouse")
+    wh.batch_load_warehouse(spark, data_dir, root)
+    return wh.refresh_summary_tables(spark, root)
+
+
+# Events and streaming -----------------------------------------------------------------------
+
+def publish_events(spark: SparkSession, data_dir: str, run_id: str = "backfill") -> DataFrame:
+    ordered = number_in_order(Build(spark, data_dir).normalized, [F.col(c) for c in INGEST_ORDER], "seq")
+    return ev.publish_events(ordered, F.col("seq"), run_id)
+
+
+def _events(data_dir: str, name: str = "player_game_events") -> sj.LogSource:
+    return sj.LogSource(path=data_dir, name=name)
+
+
+def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    valid, _ = sj.decode_stream(spark, _events(data_dir))
+    return valid.drop("timestamp", "batch")
+
+
+def ingest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sj.ingest_metrics(spark, _events(data_dir))
+
+
+def flatten_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lv.flatten_events(read_table(spark, data_dir, "player_game_events")).drop("timestamp")
+
+
+def live_team_game_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sj.live_table(spark, _events(data_dir), "live_team_game_totals")
+
+
+def live_player_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sj.live_table(spark, _events(data_dir), "live_player_totals")
+
+
+def live_team_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sj.live_table(spark, _events(data_dir), "live_team_totals")
+
+
+def approx_team_games_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sj.live_table(spark, _events(data_dir), "approx_team_games_seen")
+
+
+def live_dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    totals = sj.live_table(spark, _events(data_dir), "live_team_totals")
+    return db.live_dashboard_snapshot(totals, read_table(spark, data_dir, "team_conferences"))
+
+
+def materialize_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return db.materialize_changelog(read_table(spark, data_dir, "live_changelog"))
+
+
+def live_team_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return db.live_team_leaderboard(materialize_changelog(spark, data_dir), read_table(spark, data_dir, "team_conferences"))
+
+
+def live_player_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return db.live_player_leaders(materialize_changelog(spark, data_dir), read_table(spark, data_dir, "team_conferences"))
+
+
+def stream_into_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    records, _ = sj.stream_into_warehouse(spark, _events(data_dir), "star")
+    return records
+
+
+def stream_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sj.fan_out(spark, _events(data_dir))

@@ -48,3 +48,17 @@ def read_game_listings(entries: DataFrame) -> DataFrame:
         F.regexp_replace(F.regexp_extract(name, _NAME, 2), "_", " ").alias("season_type"),
         "game_metadata",
     )
+
+
+# The listing entries with a game id, stamped from the file name, stated in SQL
+# over the landed table ``game_listings``.
+READ_GAME_LISTINGS_SQL = """
+SELECT source_file, entry_no, GAME_ID AS game_id, GAME_DATE AS game_date, TEAM_ID AS team_id,
+       TEAM_ABBREVIATION AS team_abbreviation, MATCHUP AS matchup,
+       regexp_extract(regexp_extract(source_file, '([^/]*)$', 1), '^games_([^_]+)_(.+)\\.json$', 1) AS season_label,
+       replace(regexp_extract(regexp_extract(source_file, '([^/]*)$', 1), '^games_([^_]+)_(.+)\\.json$', 2), '_', ' ')
+           AS season_type,
+       game_metadata
+FROM game_listings
+WHERE GAME_ID IS NOT NULL AND trim(GAME_ID) <> ''
+"""
