@@ -166,7 +166,7 @@ def normalize_records(lines: DataFrame, listings: DataFrame) -> DataFrame:
     typed = typed_entries(parse_lines(lines))
     enriched = enrich_with_listings(typed, game_context(listings))
     return with_fingerprint(enriched).select(
-        "source_file", "line_no", "row_index", "file_modified",
+        "source_file", "line_no", "row_index", F.col("file_modified").cast("timestamp").alias("file_modified"),
         *[F.col(f.name).cast(f.dataType) for f in RECORD_SCHEMA.fields],
     )
 

@@ -116,4 +116,5 @@ def flatten_box_scores(lines: DataFrame) -> DataFrame:
     Blank lines are skipped and bad lines dropped (see :func:`quarantined_lines`);
     repeated lines give repeated rows.
     """
-    return explode_entries(parse_lines(lines)).drop("int_error")
+    flat = explode_entries(parse_lines(lines)).drop("int_error")
+    return flat.withColumn("file_modified", F.col("file_modified").cast("timestamp"))
