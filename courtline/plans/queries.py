@@ -22,7 +22,7 @@ from courtline.operators import incremental as inc
 from courtline.operators import store as st
 from courtline.operators.ordering import number_in_order
 from courtline.plans import warehouse as wh
-from courtline.plans.build import Build
+from courtline.plans.build import Build, spread
 from courtline.schemas import INGEST_ORDER
 from courtline.session import run_folder
 from courtline.sources import box_scores as bx
@@ -138,7 +138,7 @@ def from_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return docs.validate_documents(read_table(spark, data_dir, "player_game_events"))
+    return docs.validate_documents(spread(read_table(spark, data_dir, "player_game_events")))
 
 
 def graph_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -387,7 +387,7 @@ def ingest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lv.flatten_events(read_table(spark, data_dir, "player_game_events")).drop("timestamp")
+    return lv.flatten_events(spread(read_table(spark, data_dir, "player_game_events"))).drop("timestamp")
 
 
 def live_team_game_totals(spark: SparkSession, data_dir: str) -> DataFrame:

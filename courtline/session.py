@@ -27,6 +27,8 @@ RECOMMENDED_CONF = {
 # Settings a job applies to the session it is given; all are runtime SQL settings.
 JOB_CONF = {
     "spark.sql.constraintPropagation.enabled": "false",
+    # Landed times carry no zone and mean UTC.
+    "spark.sql.session.timeZone": "UTC",
 }
 
 

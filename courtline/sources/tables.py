@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from courtline import schemas
+from courtline.session import prepare
 
 TABLE_SCHEMAS = {
     "box_score_files": schemas.BOX_SCORE_LINES_SCHEMA,
@@ -28,6 +29,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one landed table with its declared schema."""
+    prepare(spark)
     reader = spark.read
     if name in TABLE_SCHEMAS:
         reader = reader.schema(TABLE_SCHEMAS[name])
