@@ -13,6 +13,28 @@ from pyspark.sql import functions as F
 from courtline.functions import date_from_key, half_up_ratio, has_label, is_finals_id, utrim
 
 
+def select_games(df: DataFrame, game_type: str | None = None, season: str | None = None,
+                 team: int | None = None, finals_only: bool = False, labelled_only: bool = False) -> DataFrame:
+    """The predicates the reports share, as one filter that reaches the scan where it can.
+
+    Equality on game type, season label or team id; ``finals_only`` keeps
+    playoff games with round digit 4; ``labelled_only`` drops games whose
+    season label is null or blank.
+    """
+    cond = F.lit(True)
+    if game_type is not None:
+        cond = cond & (F.col("game_type") == game_type)
+    if season is not None:
+        cond = cond & (F.col("season_label") == season)
+    if team is not None:
+        cond = cond & (F.col("source_team_id") == team)
+    if finals_only:
+        cond = cond & (F.col("game_type") == "playoffs") & is_finals_id(F.col("source_game_id"))
+    if labelled_only:
+        cond = cond & has_label(F.col("season_label"))
+    return df.filter(cond)
+
+
 def team_game_scores(records: DataFrame, games: DataFrame, teams: DataFrame) -> DataFrame:
     """Points per game and team, with the game's season, type and date and the team's identity.
 
@@ -61,11 +83,7 @@ def pair_opponents(team_games: DataFrame) -> DataFrame:
 
 def finals_team_games(team_games: DataFrame) -> DataFrame:
     """Team-games of playoff finals (round digit 4) with a usable season label."""
-    return team_games.filter(
-        (F.col("game_type") == "playoffs")
-        & is_finals_id(F.col("source_game_id"))
-        & has_label(F.col("season_label"))
-    )
+    return select_games(team_games, finals_only=True, labelled_only=True)
 
 
 def team_game_totals(records: DataFrame, games: DataFrame) -> DataFrame:
