@@ -111,3 +111,48 @@ def live_dashboard_snapshot(team_totals: DataFrame, conferences: DataFrame) -> D
         "games_seen", "total_points")
     return team_leaderboard(teams, conferences).select(
         "rank", "team_id", "team_tricode", "team_name", "games_seen", "total_points", "points_per_game")
+
+
+# The latest row per (topic, id) of the live tables' changelog, stated in SQL over the
+# landed table ``live_changelog``.
+MATERIALIZE_CHANGELOG_SQL = """
+WITH msgs AS (
+    SELECT topic, "partition", "offset", "timestamp",
+           CASE WHEN json_extract(value, CASE WHEN topic = 'TEAM_STREAM_TOTALS' THEN '$.SOURCE_TEAM_ID'
+                                              ELSE '$.SOURCE_PERSON_ID' END) IS NULL
+                     AND json_type(value, '$.ROW') = 'OBJECT'
+                THEN json_extract(value, '$.ROW')::VARCHAR ELSE value END AS v
+    FROM live_changelog
+    WHERE value IS NOT NULL AND json_valid(value)
+      AND topic IN ('TEAM_STREAM_TOTALS', 'PLAYER_STREAM_TOTALS')
+),
+typed AS (
+    SELECT topic, "partition", "offset", "timestamp", v,
+           trim(json_extract_string(v, CASE WHEN topic = 'TEAM_STREAM_TOTALS' THEN '$.SOURCE_TEAM_ID'
+                                            ELSE '$.SOURCE_PERSON_ID' END)) AS raw_id
+    FROM msgs
+),
+kept AS (
+    SELECT *, TRY_CAST(TRY_CAST(raw_id AS DOUBLE) AS BIGINT) AS entity_id,
+           row_number() OVER (PARTITION BY topic, TRY_CAST(TRY_CAST(raw_id AS DOUBLE) AS BIGINT)
+                              ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS rn
+    FROM typed
+    WHERE regexp_matches(raw_id, '^[-+]?[0-9]+(\\.0+)?$')
+)
+SELECT topic, entity_id,
+       json_extract_string(v, '$.TEAM_TRICODE') AS team_tricode,
+       CASE WHEN topic = 'TEAM_STREAM_TOTALS' THEN json_extract_string(v, '$.TEAM_CITY') END AS team_city,
+       CASE WHEN topic = 'TEAM_STREAM_TOTALS' THEN json_extract_string(v, '$.TEAM_NAME')
+            ELSE json_extract_string(v, '$.DISPLAY_NAME') END AS name,
+       coalesce(TRY_CAST(TRY_CAST(json_extract_string(v, CASE WHEN topic = 'TEAM_STREAM_TOTALS'
+           THEN '$.GAMES_SEEN' ELSE '$.PLAYER_ROWS_SEEN' END) AS DOUBLE) AS BIGINT), 0) AS rows_or_games_seen,
+       coalesce(TRY_CAST(TRY_CAST(json_extract_string(v, '$.TOTAL_POINTS') AS DOUBLE) AS BIGINT), 0) AS total_points,
+       coalesce(TRY_CAST(TRY_CAST(json_extract_string(v, '$.TOTAL_ASSISTS') AS DOUBLE) AS BIGINT), 0) AS total_assists,
+       coalesce(TRY_CAST(TRY_CAST(json_extract_string(v, '$.TOTAL_REBOUNDS') AS DOUBLE) AS BIGINT), 0)
+           AS total_rebounds,
+       CASE WHEN topic = 'TEAM_STREAM_TOTALS' THEN
+           coalesce(TRY_CAST(TRY_CAST(json_extract_string(v, '$.TOTAL_TURNOVERS') AS DOUBLE) AS BIGINT), 0)
+       END AS total_turnovers
+FROM kept
+WHERE rn = 1
+"""

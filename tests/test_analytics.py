@@ -105,3 +105,15 @@ def test_no_python_udf_in_plans(spark, sf001):
     for name in ["standings", "latest_records", "season_leaders", "coverage_status"]:
         plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_materialize_changelog_matches_sql(spark, data_root):
+    from courtline.streaming.dashboard import MATERIALIZE_CHANGELOG_SQL
+
+    for scale in ["sf0.01", "odd"]:
+        folder = f"{data_root}/{scale}"
+        got = sorted(tuple(r) for r in jobs.materialize_changelog(spark, folder).collect())
+        con = duckdb.connect()
+        con.execute(f"CREATE VIEW live_changelog AS SELECT * FROM '{folder}/live_changelog.parquet'")
+        want = sorted(tuple(r) for r in con.execute(MATERIALIZE_CHANGELOG_SQL).fetchall())
+        assert got == want, scale
