@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.llm.exact_dedup import exact_duplicates
 from courtline.llm.fingerprints import neighbour_fingerprints
+from courtline.llm.language_id import identified_languages, language_sample
 from courtline.llm.mixing import mixed_sources
 from courtline.llm.packing import packed_sequences
 from courtline.llm.sharding import interleaved_shards
@@ -40,6 +41,19 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
+def held_out(doc_id: str = "doc_id") -> Column:
+    """A fixed quarter of the documents that no language model may learn from."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from the labelled ones that are not held out."""
+    docs = read_documents(spark, data_dir)
+    sample = language_sample(docs.where(~held_out()))
+    found = identified_languages(docs.select("doc_id", "text"), sample)
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes from each document."""
     return mixed_sources(read_documents(spark, data_dir))
