@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from courtline.llm.exact_dedup import exact_duplicates
 from courtline.llm.fingerprints import neighbour_fingerprints
+from courtline.llm.jaccard_join import linked_documents
 from courtline.llm.language_id import identified_languages, language_sample
 from courtline.llm.mixing import mixed_sources
 from courtline.llm.packing import packed_sequences
+from courtline.llm.personal_data import KINDS, count_of, personal_data, spans_text
 from courtline.llm.sharding import interleaved_shards
 from courtline.llm.tables import read_documents
 from courtline.llm.tokens import token_counts
@@ -41,6 +43,24 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 85 % of their four-word shingles with another of the group."""
+    return linked_documents(read_documents(spark, data_dir), words=4, percent=85)
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document, by kind and place."""
+    found = personal_data(read_documents(spark, data_dir))
+    every = F.array_sort(F.concat("base", "found"))
+    return found.select(
+        "doc_id",
+        *(count_of(kind).alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(spans_text(F.col("base")).cast("binary"), 256).alias("base_sha256"),
+        spans_text(every).alias("spans"),
+        F.size("found").cast("long").alias("n_found"),
+    )
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """A fixed quarter of the documents that no language model may learn from."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))

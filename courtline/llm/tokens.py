@@ -112,25 +112,25 @@ def token_counts(docs: DataFrame, vocabulary: str, chunk: int = 40_000, overlap:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, text in zip(batch.column("row").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                for part, (piece, start, end) in enumerate(overlapping_chunks(text, chunk, overlap)):
-                    yield pa.RecordBatch.from_pylist(
-                        [{"row": row, "part": part, "piece": piece, "start": start, "end": end}], schema=pieces
-                    )
+            for i, text in enumerate(batch.column("text").to_pylist()):
+                own = batch.select(["row", "doc_id", "n_bytes"]).slice(i, 1)
+                for piece, start, end in overlapping_chunks(text, chunk, overlap):
+                    columns = [pa.array([piece]), pa.array([start], pa.int64()), pa.array([end], pa.int64())]
+                    yield pa.RecordBatch.from_arrays([*own.columns, *columns], [*own.schema.names, "piece", "start", "end"])
 
     def spliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n = [spliced_count(*(r[k] for k in ("piece", "start", "end")), vocabulary) for r in batch.to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(n, pa.int64())], ["row", "n"])
+            places = zip(*(batch.column(k).to_pylist() for k in ("piece", "start", "end")), strict=True)
+            n = pa.array([spliced_count(*place, vocabulary) for place in places], pa.int64())
+            own = batch.select(["row", "doc_id", "n_bytes"])
+            yield pa.RecordBatch.from_arrays([*own.columns, n], [*own.schema.names, "n"])
 
-    pieces = pa.schema(
-        [("row", pa.int64()), ("part", pa.int32()), ("piece", pa.string()), ("start", pa.int64()), ("end", pa.int64())]
-    )
     id_type = docs.schema["doc_id"].dataType.simpleString()
     short = rows.where(F.length("text") <= chunk).select("doc_id", "text", n_bytes)
     short = short.mapInArrow(counted, f"doc_id {id_type}, n_bytes long, n_tokens long")
     # The place in the input names a row, as doc_id may repeat.
-    long = rows.where(F.length("text") > chunk).withColumn("row", F.monotonically_increasing_id())
-    parts = long.select("row", "text").mapInArrow(cut, "row long, part int, piece string, start long, end long")
-    sums = parts.repartition("row", "part").mapInArrow(spliced, "row long, n long").groupBy("row").agg(F.sum("n").alias("n_tokens"))
-    return short.unionByName(long.select("row", "doc_id", n_bytes).join(sums, "row").drop("row"))
+    row = f"row long, doc_id {id_type}, n_bytes long"
+    long = rows.where(F.length("text") > chunk).select(F.monotonically_increasing_id().alias("row"), "doc_id", n_bytes, "text")
+    parts = long.mapInArrow(cut, f"{row}, piece string, start long, end long").repartition("row", "start", "piece")
+    sums = parts.mapInArrow(spliced, f"{row}, n long").groupBy("row", "doc_id", "n_bytes").agg(F.sum("n").alias("n_tokens"))
+    return short.unionByName(sums.drop("row"))
