@@ -11,25 +11,28 @@ from courtline.functions.text import utrim
 def as_double(c: Column) -> Column:
     """Text read as a double, or null when it is not a number (quotes around NaN allowed)."""
     t = F.regexp_replace(utrim(c), r'^"(.*)"$', "$1")
-    return t.try_cast("double")
+    # A cast alone would take the type letters of "12d" and "1.5f".
+    return F.when(~t.rlike("[0-9.][dDfF]$"), t).try_cast("double")
 
 
-def is_not_whole_number(c: Column) -> Column:
-    """True when non-blank text cannot be read as a finite number."""
+# Decimal text with an optional exponent, and nothing else: no type letters, no NaN.
+_NUMBER = r"^[-+]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][-+]?[0-9]+)?$"
+
+
+def whole_number(c: Column, dtype: str = "bigint") -> Column:
+    """Text truncated toward zero, exactly; null if it is no number or too large for the type."""
     t = utrim(c)
-    d = t.try_cast("double")
-    return (
-        c.isNotNull()
-        & (t != "")
-        & (d.isNull() | F.isnan(d) | (F.abs(d) == F.lit(float("inf"))))
-    )
+    return F.when(t.rlike(_NUMBER), t).try_cast("decimal(38,18)").try_cast(dtype)
+
+
+def is_not_whole_number(c: Column, dtype: str = "bigint") -> Column:
+    """True when non-blank text is not a number that fits the type."""
+    return c.isNotNull() & (utrim(c) != "") & whole_number(c, dtype).isNull()
 
 
 def truncated(c: Column, dtype: str = "int") -> Column:
     """Blank or null text is 0; otherwise the number truncated toward zero."""
-    d = utrim(c).try_cast("double")
-    whole = F.when(~F.isnan(d), d).try_cast("bigint").try_cast(dtype)
-    return F.coalesce(whole, F.lit(0).cast(dtype))
+    return F.coalesce(whole_number(c, dtype), F.lit(0).cast(dtype))
 
 
 def int_div(a: Column, b: Column) -> Column:

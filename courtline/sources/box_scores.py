@@ -1,8 +1,8 @@
 """Box-score log lines: parsing, quarantine and flattening to player entries.
 
 Each landed line holds one game as ``{column: {"row index": value}}``. A line is
-parsed into a map of cell texts per column, which keeps numbers as text and
-tolerates bare ``NaN``. All work up to the explode is per line, so it runs where
+parsed into a map of cell texts per column, in which numbers, bare ``NaN``
+included, are as written. All work up to the explode is per line, so it runs where
 the line was read, with no shuffle.
 """
 
@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from courtline.functions.json_text import json_object, numbers_as_text
 from courtline.functions.numbers import is_not_whole_number
 from courtline.functions.text import is_blank
 from courtline.schemas import RAW_COLUMNS, RAW_COUNT_COLUMNS, RAW_ID_COLUMNS
 
 CELLS = T.MapType(T.StringType(), T.StringType())
-_JSON_OPTIONS = {"allowNonNumericNumbers": "true", "mode": "PERMISSIVE"}
 
 MALFORMED = "malformed_json"
 NOT_OBJECTS = "not_an_object_of_objects"
@@ -30,12 +30,10 @@ _INTEGER_COLUMNS = list(RAW_ID_COLUMNS) + list(RAW_COUNT_COLUMNS)
 # A line parsed in one pass: each known column as a map from row index to cell text.
 LINE_SCHEMA = T.StructType([T.StructField(c, CELLS) for c in RAW_COLUMNS])
 
-# Non-finite numbers are re-written by the JSON reader as quoted text; unquote them.
-_NON_FINITE = r'^"([-+]?(NaN|Infinity|INF))"$'
-
 
 def _bad_cell_at(column: str):
-    return lambda k: is_not_whole_number(F.col(column)[k])
+    dtype = "bigint" if column in RAW_ID_COLUMNS else "int"
+    return lambda k: is_not_whole_number(F.col(column)[k], dtype)
 
 
 def _shape_problem(line_map: Column) -> Column:
@@ -57,12 +55,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     for a good line; ``int_error`` flags a good line holding a non-numeric
     integer cell at one of its row keys.
     """
-    top = F.from_json(F.col("value"), CELLS, _JSON_OPTIONS)
+    text = lines.filter(~is_blank(F.col("value"))).select(
+        "source_file", "file_modified", "line_no", F.explode(F.array(numbers_as_text(F.col("value")))).alias("value"))
+    top = json_object(F.col("value"), CELLS)
     shape = F.element_at(F.transform(F.array(top), _shape_problem), 1)
-    parsed = lines.filter(~is_blank(F.col("value"))).select(
+    parsed = text.select(
         "source_file", "file_modified", "line_no",
         F.inline(F.array(F.struct(
-            F.from_json(F.col("value"), LINE_SCHEMA, _JSON_OPTIONS).alias("_cols"),
+            json_object(F.col("value"), LINE_SCHEMA).alias("_cols"),
             shape.alias("_shape"),
         ))),
     )
@@ -92,8 +92,8 @@ def quarantined_lines(parsed: DataFrame, include_integer_errors: bool = True) ->
 
 
 def _entry(key: Column) -> Column:
-    """The cells of one row key, non-finite numbers unquoted."""
-    cells = [F.regexp_replace(F.col(c)[key], _NON_FINITE, "$1").alias(c) for c in RAW_COLUMNS]
+    """The cells of one row key."""
+    cells = [F.col(c)[key].alias(c) for c in RAW_COLUMNS]
     return F.struct(key.try_cast("int").alias("row_index"), *cells)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from courtline.functions import half_up_ratio, team_display_name, utrim
+from courtline.functions import half_up_ratio, team_display_name, utrim, whole_number
 from courtline.streaming.events import arrival_order
 
 TEAM_TOPIC = "TEAM_STREAM_TOTALS"
@@ -30,16 +30,18 @@ def materialize_changelog(changelog: DataFrame) -> DataFrame:
     """
     top = F.from_json(F.col("value"), _TEXT_MAP)
     parsed = changelog.filter(F.col("value").isNotNull()).select(
-        "topic", "partition", "offset", "timestamp", F.inline(F.array(F.struct(top.alias("_top")))))
+        "topic", "partition", "offset", "timestamp", "value", F.inline(F.array(F.struct(top.alias("_top")))))
     id_field = F.when(F.col("topic") == TEAM_TOPIC, "SOURCE_TEAM_ID").otherwise("SOURCE_PERSON_ID")
     wrapped = F.from_json(F.col("_top")["ROW"], _TEXT_MAP)
     use_row = (~F.map_contains_key("_top", id_field)) & wrapped.isNotNull()
-    body = parsed.select("topic", "partition", "offset", "timestamp",
+    body = parsed.select("topic", "partition", "offset", "timestamp", "value",
                          F.when(use_row, wrapped).otherwise(F.col("_top")).alias("_m"))
     m = F.col("_m")
     raw_id = utrim(F.when(F.col("topic") == TEAM_TOPIC, m["SOURCE_TEAM_ID"]).otherwise(m["SOURCE_PERSON_ID"]))
-    as_double = raw_id.try_cast("double")
-    entity = F.when(raw_id.rlike(r"^[-+]?[0-9]+(\.0+)?$") & as_double.isNotNull(), as_double.try_cast("bigint"))
+    # "123.0" is an id only as a JSON number, not as text.
+    is_text = F.col("value").rlike(r'"SOURCE_(?:TEAM|PERSON)_ID"\s*:\s*"')
+    form = F.when(is_text, F.lit("^[-+]?[0-9]+$")).otherwise(F.lit(r"^[-+]?[0-9]+(\.0+)?$"))
+    entity = F.when(F.regexp_like(raw_id, form), whole_number(raw_id))
     rows = body.filter(F.col("topic").isin(TEAM_TOPIC, PLAYER_TOPIC)).select(
         "topic", entity.alias("entity_id"), arrival_order().alias("_order"),
         F.struct(

@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from courtline.functions import iso_instant, iso_midnight_utc, utc_date
-from courtline.operators.documents import sanitize_non_finite
+from courtline.functions import iso_instant, iso_midnight_utc, json_object, numbers_as_text, utc_date, whole_number
 from courtline.schemas import (
     EVENT_TYPE,
     PRODUCER_NAME,
@@ -32,7 +31,6 @@ _ENVELOPE = T.StructType([
     T.StructField("payload", T.MapType(T.StringType(), T.StringType())),
 ])
 _TEXT_MAP = T.MapType(T.StringType(), T.StringType())
-_JSON = {"allowNonNumericNumbers": "true"}
 
 
 def publish_events(normalized: DataFrame, seq: Column, run_id: str, event_id: Column | None = None,
@@ -73,10 +71,11 @@ def classify_messages(log: DataFrame) -> DataFrame:
     'player_game_record', version '1.0.0', with an object payload holding all
     required record keys, no key outside the record, and a null or ISO date.
     """
-    value = sanitize_non_finite(F.col("value"), "null")
-    env = F.from_json(value, _ENVELOPE, _JSON)
-    top = F.from_json(value, _TEXT_MAP, _JSON)
-    parsed = log.select(
+    env = json_object(F.col("value"), _ENVELOPE)
+    top = json_object(F.col("value"), _TEXT_MAP)
+    text = log.select(
+        "partition", "offset", "timestamp", F.explode(F.array(numbers_as_text(F.col("value")))).alias("value"))
+    parsed = text.select(
         "partition", "offset", "timestamp",
         F.inline(F.array(F.struct(env.alias("_env"), top.isNotNull().alias("_is_object")))),
     )
@@ -102,10 +101,9 @@ def _field(p: Column, name: str, dtype: T.DataType) -> Column:
         return utc_date(iso_instant(text))
     if isinstance(dtype, T.StringType):
         return text
-    unquoted = F.regexp_replace(text, r'^"(.*)"$', "$1")
     if isinstance(dtype, (T.IntegerType, T.LongType)):
-        return unquoted.try_cast("double").try_cast("bigint").try_cast(dtype)
-    return unquoted.try_cast(dtype)
+        return whole_number(text, dtype.simpleString())
+    return F.nullif(text.try_cast(dtype), F.lit(float("nan")))
 
 
 def decoded_records(classified: DataFrame) -> DataFrame:

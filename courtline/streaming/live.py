@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from courtline.operators.documents import sanitize_non_finite
+from courtline.functions import json_object, numbers_as_text, whole_number
 from courtline.streaming.events import arrival_order
 
 _FLAT = T.StructType([
@@ -34,10 +34,6 @@ _FLAT = T.StructType([
 _OBJECT_CHECK = T.StructType([T.StructField("payload", T.MapType(T.StringType(), T.StringType()))])
 
 
-def _whole(text: Column) -> Column:
-    return text.try_cast("double").try_cast("bigint")
-
-
 def flatten_events(log: DataFrame) -> DataFrame:
     """Twelve payload fields plus game-team, team and player keys, one row per object message.
 
@@ -45,25 +41,26 @@ def flatten_events(log: DataFrame) -> DataFrame:
     an object payload are skipped; missing keys give nulls, and any null part
     makes a key null.
     """
-    value = sanitize_non_finite(F.col("value"), "null")
-    parsed = log.select(
+    text = log.select(
+        "partition", "offset", "timestamp", F.explode(F.array(numbers_as_text(F.col("value")))).alias("value"))
+    parsed = text.select(
         "partition", "offset", "timestamp",
         F.inline(F.array(F.struct(
-            F.from_json(value, _FLAT).alias("_e"),
-            F.from_json(value, _OBJECT_CHECK)["payload"].isNotNull().alias("_ok"),
+            json_object(F.col("value"), _FLAT).alias("_e"),
+            json_object(F.col("value"), _OBJECT_CHECK)["payload"].isNotNull().alias("_ok"),
         ))),
     ).filter(F.col("_ok"))
     p = "_e.payload."
     game = F.col(p + "source_game_id")
-    team = _whole(F.col(p + "source_team_id"))
-    person = _whole(F.col(p + "source_person_id"))
+    team = whole_number(F.col(p + "source_team_id"))
+    person = whole_number(F.col(p + "source_person_id"))
     return parsed.select(
         "partition", "offset", "timestamp",
         game.alias("source_game_id"), team.alias("source_team_id"),
         F.col(p + "team_city").alias("team_city"), F.col(p + "team_name").alias("team_name"),
         F.col(p + "team_tricode").alias("team_tricode"), person.alias("source_person_id"),
         F.col(p + "display_name").alias("display_name"), F.col(p + "season_label").alias("season_label"),
-        *[_whole(F.col(p + c)).alias(c) for c in ["points", "assists", "rebounds_total", "turnovers"]],
+        *[whole_number(F.col(p + c)).alias(c) for c in ["points", "assists", "rebounds_total", "turnovers"]],
         F.concat(game, F.lit(":"), team.cast("string")).alias("game_team_key"),
         team.cast("string").alias("team_key"),
         person.cast("string").alias("player_key"),
