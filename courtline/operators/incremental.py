@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from courtline.functions import date_from_key, parse_ymd, season_label_for_year, utrim
 from courtline.functions.text import basename
+from courtline.operators.ordering import number_in_order
 from courtline.schemas import SEASON_TYPES
 
 
@@ -68,10 +69,9 @@ def already_loaded_games(candidates: DataFrame, loaded_ids: DataFrame) -> DataFr
 
 
 def _number(df: DataFrame, order: list[Column], max_new: int | None) -> DataFrame:
-    w = Window.orderBy(*order)
-    out = df.withColumn("pick_order", F.row_number().over(w))
     if max_new is not None:
-        out = out.filter(F.col("pick_order") <= max_new)
+        df = df.orderBy(*order).limit(max_new)
+    out = number_in_order(df, order, "pick_order").withColumn("pick_order", F.col("pick_order").cast("int"))
     return out.select("pick_order", "game_id", "game_date")
 
 

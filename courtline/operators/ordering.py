@@ -1,6 +1,6 @@
 """Global positions in a sort order without a single-partition window.
 
-Rows are range-partitioned and sorted; each partition's row count (one number
+Rows are range-partitioned, into as many partitions as their size asks for, and sorted; each partition's row count (one number
 per partition) gives its starting offset, and a row's position is that offset
 plus its index inside the partition. The sorted data is checkpointed first so
 the partition assignment is fixed between counting and numbering.
@@ -16,13 +16,12 @@ from pyspark.sql import functions as F
 from courtline.session import checkpoint_root
 
 
-def number_in_order(df: DataFrame, order: list[Column], name: str = "position", partitions: int | None = None) -> DataFrame:
+def number_in_order(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Add the 1-based position of every row in ``order`` (ties keep an arbitrary but fixed order)."""
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = partitions or max(spark.sparkContext.defaultParallelism, 1)
     ranged = (
-        df.repartitionByRange(n, *order)
+        df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())

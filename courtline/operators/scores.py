@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtline.functions import date_from_key, half_up_ratio, has_label, is_finals_id, utrim
+from courtline.operators.ordering import number_in_order
 
 
 def select_games(df: DataFrame, game_type: str | None = None, season: str | None = None,
@@ -272,9 +273,9 @@ def missing_season_games(records: DataFrame, games: DataFrame, teams: DataFrame)
         .join(counts, "source_game_id", "left")
     )
     total = missing.agg(F.count(F.lit(1)).alias("game_count"))
-    w = Window.orderBy(F.col("game_date_key").desc_nulls_last(), F.col("source_game_id").desc())
+    rows = number_in_order(rows, [F.col("game_date_key").desc_nulls_last(), F.col("source_game_id").desc()], "rank")
     return rows.crossJoin(F.broadcast(total)).select(
-        F.row_number().over(w).alias("rank"),
+        F.col("rank").cast("int").alias("rank"),
         "source_game_id",
         date_from_key(F.col("game_date_key")).alias("game_date"),
         F.coalesce(F.col("_home"), F.lit("?")).alias("home_tricode"),

@@ -105,13 +105,6 @@ def dim_game(records: DataFrame, order: Column | None = None) -> DataFrame:
     )
 
 
-def game_dates(games: DataFrame) -> DataFrame:
-    """Game id, type, season and date from dim_game rows."""
-    return games.select(
-        "source_game_id", "game_type", "season_label",
-        date_from_key(F.col("game_date_key")).alias("game_date"),
-    )
-
 
 def fact_player_game_stats(records: DataFrame, games: DataFrame) -> DataFrame:
     """One fact row per record with resolved date and position keys and the 20 measures.
@@ -185,12 +178,3 @@ def check_integrity(spark: SparkSession, teams: DataFrame, players: DataFrame, g
                         F.coalesce(F.col("v"), F.lit(0)).cast("bigint").alias("violations"))
         out = row if out is None else out.unionByName(row)
     return out
-
-
-def team_names(teams: DataFrame) -> DataFrame:
-    """Team id with its latest tricode and name."""
-    return teams.select("source_team_id", "team_tricode", "team_name")
-
-
-def trimmed(c: str) -> Column:
-    return utrim(F.col(c))

@@ -122,10 +122,6 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def landed_lines_where(spark: SparkSession, data_dir: str, condition) -> DataFrame:
-    """Landed box-score lines matching a condition on the line columns."""
-    return read_table(spark, data_dir, "box_score_files").filter(condition)
-
 
 def file_name_starts(prefix: str):
     return F.regexp_extract(F.col("source_file"), r"([^/]*)$", 1).startswith(prefix)

@@ -349,7 +349,10 @@ def coverage_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_box_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return st.pack_box_scores(Build(spark, data_dir).records)
+    packed = run_folder(spark, "packed")
+    st.pack_box_scores(Build(spark, data_dir).records).write.parquet(packed)
+    st.append_to_raw_log(spark.read.parquet(packed), run_folder(spark, "raw-log"))
+    return spark.read.parquet(packed)
 
 
 def store_game_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -370,7 +373,9 @@ def refresh_summary_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_events(spark: SparkSession, data_dir: str, run_id: str = "backfill") -> DataFrame:
     ordered = number_in_order(Build(spark, data_dir).normalized, [F.col(c) for c in INGEST_ORDER], "seq")
-    return ev.publish_events(ordered, F.col("seq"), run_id)
+    log = run_folder(spark, "event-log")
+    ev.publish_events(ordered, F.col("seq"), run_id).write.parquet(log)
+    return spark.read.parquet(log)
 
 
 def _events(data_dir: str, name: str = "player_game_events") -> sj.LogSource:

@@ -9,10 +9,13 @@ batch DataFrames.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, replace
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from courtline.operators import documents as docs
 from courtline.operators import graph as gr
@@ -28,7 +31,7 @@ class LogSource:
     """Where a message log is read from.
 
     ``kind`` 'files' reads Parquet files in the log layout from ``path`` (a
-    folder; ``name`` selects ``<name>.parquet`` files in it); 'kafka' reads the
+    folder that holds the table ``<name>.parquet``); 'kafka' reads the
     topic ``name`` with the given Kafka options.
     """
 
@@ -48,37 +51,52 @@ class LogSource:
             return raw.select(
                 F.col("key").cast("string"), F.col("value").cast("string"), "topic", "partition", "offset",
                 F.col("timestamp").cast("timestamp_ntz"))
-        reader = spark.readStream.schema(LOG_SCHEMA).option("pathGlobFilter", f"{self.name}.parquet")
+        reader = spark.readStream.schema(LOG_SCHEMA)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
-        return reader.parquet(self.path)
+        # As a pattern, the path may be one file as well as a folder of part files.
+        return reader.parquet(f"{self.path}/{self.name}[.]parquet")
 
 
 def _batch_folder(root: str, batch_id: int) -> str:
     return f"{root}/batch={batch_id:010d}"
 
 
+class _LimitReached(Exception):
+    """Ends a run before a micro-batch that is not to be taken in any more."""
+
+
 def run_until_idle(stream: DataFrame, checkpoint: str, handler, output_mode: str = "append",
-                   available_now: bool = True, processing_time: str | None = None):
-    """Start a foreachBatch query with a checkpoint and, by default, wait until the log is drained."""
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(handler)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime=processing_time or "5 seconds")
+                   available_now: bool = True, processing_time: str = "5 seconds",
+                   max_messages: int | None = None) -> StreamingQuery:
+    """Start a foreachBatch query with a checkpoint and, by default, wait until the log is drained.
+
+    With ``available_now`` off the query keeps running and is returned at once.
+    With ``max_messages`` the run ends between two micro-batches, when it has
+    taken in that many messages; the next run goes on from there.
+    """
+    taken = 0
+
+    def limited(batch: DataFrame, batch_id: int) -> None:
+        nonlocal taken
+        if taken >= max_messages:
+            raise _LimitReached
+        handler(batch, batch_id)
+        taken += batch.count()
+
+    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+    writer = writer.foreachBatch(handler if max_messages is None else limited)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     query = writer.start()
     if available_now:
-        query.awaitTermination()
+        try:
+            query.awaitTermination()
+        except StreamingQueryException:
+            if max_messages is None or taken < max_messages:
+                raise
     return query
 
 
-def _read_batches(spark: SparkSession, root: str, schema_hint: DataFrame | None = None) -> DataFrame:
-    try:
-        return spark.read.parquet(root).drop("batch")
-    except Exception:
-        if schema_hint is None:
-            raise
-        return schema_hint.limit(0)
-
-
 # Decoding -------------------------------------------------------------------------
 
 def decode_stream(spark: SparkSession, source: LogSource, root: str | None = None) -> tuple[DataFrame, DataFrame]:
@@ -145,11 +163,21 @@ def live_table(spark: SparkSession, source: LogSource, table: str, root: str | N
     return latest_batch(spark, f"{root}/table")
 
 
+def finished_batches(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of the batch folders that were written to their end."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    folders = [s.getPath() for s in fs.listStatus(path) if s.getPath().getName().startswith("batch=")]
+    return sorted(int(f.getName().split("=")[1]) for f in folders
+                  if fs.exists(jvm.org.apache.hadoop.fs.Path(f, "_SUCCESS")))
+
+
 def latest_batch(spark: SparkSession, root: str) -> DataFrame:
-    """The newest batch folder of a table written by complete-mode micro-batches."""
-    folders = spark.read.parquet(root).select(F.max("batch").alias("b"))
-    newest = folders.first()["b"]
-    return spark.read.parquet(f"{root}/batch={newest:010d}")
+    """The newest whole version of a table of which each micro-batch writes one."""
+    return spark.read.parquet(_batch_folder(root, finished_batches(spark, root)[-1]))
 
 
 # Warehouse ingest -----------------------------------------------------------------
@@ -170,27 +198,36 @@ def _merge_latest(stored: DataFrame | None, fresh: DataFrame) -> DataFrame:
     return _records_from_batch(stored.unionByName(fresh))
 
 
+def _star_tables(records: DataFrame) -> dict[str, DataFrame]:
+    order = ev.arrival_order()
+    games = star.dim_game(records, order=order)
+    return {
+        "star": star.fact_player_game_stats(records, games),
+        "dim_game": games,
+        "dim_team": star.dim_team(records, order=order),
+        "dim_player": star.dim_player(records, order=order),
+        "dim_date": star.dim_date(records),
+        "dim_position": star.dim_position(records.sparkSession),
+    }
+
+
+# Tables of each model; the one named like the model has its player-game rows.
 MODEL_TABLES = {
-    "star": lambda records: star.fact_player_game_stats(records, star.dim_game(records, order=ev.arrival_order())),
-    "documents": lambda records: docs.to_documents(records),
-    "graph": lambda records: gr.played_in_edges(records),
+    "star": _star_tables,
+    "documents": lambda records: {"documents": docs.to_documents(records)},
+    "graph": lambda records: {"graph": gr.played_in_edges(records)},
 }
 
 
-def stream_into_warehouse(spark: SparkSession, source: LogSource, model: str = "star",
-                          root: str | None = None, max_messages: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """Consume the log into one warehouse model with micro-batch upserts.
+def start_warehouse_stream(spark: SparkSession, source: LogSource, model: str, root: str,
+                           available_now: bool = True, max_messages: int | None = None) -> StreamingQuery:
+    """Start the micro-batch upserts of :func:`stream_into_warehouse`.
 
-    Each batch keeps the last valid message per (game, team, player), merges it
-    into the stored records (later arrival wins) and writes a new version of
-    the records and of the model's table, both named by the batch id. Returns
-    the final records (42 fields) and the model table.
+    With ``available_now`` off the load follows the log until it is stopped.
     """
     prepare(spark)
-    root = root or run_folder(spark, f"ingest-{model}")
-    stream = source.read_stream(spark)
-    if max_messages is not None:
-        stream = stream.filter(F.col("offset") < max_messages)
+    if max_messages is not None and source.kind == "files" and not source.max_files_per_trigger:
+        source = replace(source, max_files_per_trigger=1)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         classified = ev.classify_messages(batch).persist()
@@ -200,39 +237,51 @@ def stream_into_warehouse(spark: SparkSession, source: LogSource, model: str = "
         merged = _merge_latest(stored, fresh)
         merged.write.mode("overwrite").parquet(_batch_folder(f"{root}/records", batch_id))
         current = spark.read.parquet(_batch_folder(f"{root}/records", batch_id))
-        MODEL_TABLES[model](current).write.mode("overwrite").parquet(_batch_folder(f"{root}/{model}", batch_id))
+        for name, table in MODEL_TABLES[model](current).items():
+            table.write.mode("overwrite").parquet(_batch_folder(f"{root}/{name}", batch_id))
         classified.unpersist()
 
-    run_until_idle(stream, f"{root}/_checkpoint", handle)
+    return run_until_idle(source.read_stream(spark), f"{root}/_checkpoint", handle, available_now=available_now,
+                          max_messages=max_messages)
+
+
+def stream_into_warehouse(spark: SparkSession, source: LogSource, model: str = "star",
+                          root: str | None = None, max_messages: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Consume the log into one warehouse model with micro-batch upserts.
+
+    Each batch keeps the last valid message per (game, team, player), merges it
+    into the stored records (later arrival wins) and writes a new version of
+    the records and of the model's tables, all named by the batch id. Returns
+    the final records (42 fields) and the model's player-game table.
+
+    ``max_messages`` ends the run early, between two micro-batches; a later run
+    with the same ``root`` takes in the rest.
+    """
+    root = root or run_folder(spark, f"ingest-{model}")
+    start_warehouse_stream(spark, source, model, root, max_messages=max_messages)
     records = latest_batch(spark, f"{root}/records")
     return records.select(*RECORD_FIELDS), latest_batch(spark, f"{root}/{model}")
 
 
 def _previous_version(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
     """The newest version written by a batch before ``batch_id``, if any."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    done = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            number = int(name.split("=")[1])
-            if number < batch_id:
-                done.append(number)
-    if not done:
-        return None
-    return spark.read.parquet(_batch_folder(root, max(done)))
+    done = [number for number in finished_batches(spark, root) if number < batch_id]
+    return spark.read.parquet(_batch_folder(root, done[-1])) if done else None
 
 
 def fan_out(spark: SparkSession, source: LogSource, models: tuple[str, ...] = ("star", "documents", "graph"),
             root: str | None = None) -> DataFrame:
-    """Feed several models from one log, each with its own checkpoint and pace; rows per model."""
+    """Feed several models from one log at the same time; rows per model.
+
+    Each model has its own query, checkpoint and pace. If one fails, the others
+    still run to their end before its error is raised.
+    """
     root = root or run_folder(spark, "fan-out")
-    counts = []
-    for model in models:
+
+    def load(model: str) -> tuple[str, int]:
         _, table = stream_into_warehouse(spark, source, model, root=f"{root}/{model}")
-        counts.append((model, table.count()))
-    return spark.createDataFrame(counts, "model string, rows bigint")
+        return model, table.count()
+
+    with ThreadPoolExecutor(len(models)) as pool:
+        loads = [pool.submit(load, model) for model in models]
+    return spark.createDataFrame([done.result() for done in loads], "model string, rows bigint")
