@@ -8,8 +8,9 @@ order of length, as long as it is the same for all documents. Spark's sort-based
 shuffle does the merging, over all documents at once; the skipped lists are then
 probed by binary search, but only for the candidates found.
 
-Lists that are long everywhere are named by counting each block of documents.
-Documents with the same shingles are searched as one.
+Long lists are those that several of some few thousand neighbouring documents are
+on; a bitmap of fixed size marks the longest of them. Documents with the same
+shingles are searched as one.
 
 Components need links, not all pairs. A first pass compares everyone on a list
 with one leader, which joins most groups of copies with one comparison a member.
@@ -36,14 +37,13 @@ from courtline.llm.tables import never_null, stored, text_or_empty
 # 64-bit words of the parity bitmap.
 BITMAP = 16
 BITS = [f"bits{i}" for i in range(BITMAP)]
-# Shingles counted together when looking for long lists, and the share of a
-# block's documents, and least number of them, that makes a list long.
+# Shingles of neighbouring documents that are counted together to find long lists.
 COUNTED = 4_000_000
-LONG_SHARE, LONG_LEAST = 1 / 500, 5
-# Long lists that are named at most; the order of the rest is as good as any.
-LONG_LISTS = 200_000
-# Bits of the filter that finds the texts of candidates.
-FILTER_BITS = 1 << 23
+# Bits that mark long lists, by the first bits of the shingle, and how many lists are marked at most.
+LENGTH_BITS = 24
+MARKED_LISTS = 1 << (LENGTH_BITS - 3)
+# Bits of the filters that keep rows without a partner out of shuffles.
+FILTER_BITS = 1 << 24
 
 
 def set_key(shingles: np.ndarray) -> int:
@@ -60,18 +60,36 @@ def parity_bitmap(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-def short_lists(shingles: np.ndarray, long_lists: np.ndarray, percent: int) -> np.ndarray:
+def short_lists(shingles: np.ndarray, marks: np.ndarray, percent: int) -> np.ndarray:
     """The shingles whose lists are merged: all but the T - 1 last in the order of length.
 
     Any partner has at least ``percent`` of this set's size and shares as much.
     """
     n = len(shingles)
     kept = n - -(-percent * n // 100) + 1
-    at = np.searchsorted(long_lists, shingles)
-    is_long = long_lists[np.minimum(at, len(long_lists) - 1)] == shingles if len(long_lists) else np.zeros(n, bool)
+    bit = shingles >> np.uint64(64 - LENGTH_BITS)
+    is_long = (marks[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
     return np.concatenate([shingles[~is_long], shingles[is_long]])[:kept]
 
 
+def long_list_marks(found: DataFrame) -> np.ndarray:
+    """The bitmap of long lists from ``found(list, n)``, the documents counted on each in some block."""
+    lists = stored(found.groupBy("list").agg(F.least(F.sum("n"), F.lit(1000)).alias("n")), "long-lists")
+    left, least = MARKED_LISTS, 1001
+    for row in lists.groupBy("n").agg(F.count("*").alias("lists")).orderBy(F.desc("n")).collect():
+        left -= row["lists"]
+        if left < 0:
+            break
+        least = row["n"]
+    bit = F.shiftrightunsigned("list", 64 - LENGTH_BITS)
+    flag = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
+    words = lists.where(F.col("n") >= least).select(F.floor(bit / 64).alias("word"), flag.alias("flag"))
+    words = words.groupBy("word").agg(F.bit_or("flag").alias("flags")).toPandas()
+    marks = np.zeros(1 << (LENGTH_BITS - 6), np.int64)
+    marks[words["word"].to_numpy(np.int64)] = words["flags"].to_numpy(np.int64)
+    return marks.view(np.uint64)
+
+
 def probed_overlap(few: np.ndarray, many: np.ndarray) -> int:
     """How many shingles of one sorted set are in another, by binary search."""
     if not len(few) or not len(many):
@@ -86,16 +104,20 @@ def least_overlap(sizes: Column, percent: int) -> Column:
 
 
 def set_describer(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Describe each text's shingle set; rows without a document name long lists."""
+    """Describe each text's shingle set; rows without a key hold lists with several documents of a block."""
 
-    def frequent(sets: list[np.ndarray]) -> list[int]:
+    def several(sets: list[np.ndarray], id_type: pa.DataType) -> pa.RecordBatch:
         values, n = np.unique(np.concatenate(sets), return_counts=True)
-        return values[n >= max(LONG_LEAST, len(sets) * LONG_SHARE)].view(np.int64).tolist()
+        values, n = values[n > 1].view(np.int64), n[n > 1]
+        none = [pa.nulls(1, t) for t in (id_type, *[pa.int64()] * (2 + BITMAP))]
+        lists = [pa.array([x], pa.list_(pa.int64())) for x in (values, n)]
+        return pa.RecordBatch.from_arrays([*none, *lists], ["doc_id", "n_shingles", "key", *BITS, "lists", "counts"])
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: list[np.ndarray] = []
         counted = 0
         for batch in batches:
+            ids = batch.column("doc_id")
             sizes, keys, bitmaps = [], [], []
             for shingles in distinct_shingles(batch.column("text"), words):
                 sizes.append(len(shingles))
@@ -104,45 +126,37 @@ def set_describer(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
                 seen.append(shingles)
                 counted += len(shingles)
                 if counted > COUNTED:
-                    yield long_rows(batch.schema.field("doc_id").type, frequent(seen))
+                    yield several(seen, ids.type)
                     seen, counted = [], 0
             bits = np.array(bitmaps, np.int64).reshape(-1, BITMAP)
-            none = pa.nulls(len(sizes), pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), none,
-                 *(pa.array(bits[:, i]) for i in range(BITMAP))],
-                ["doc_id", "n_shingles", "key", "long_list", *BITS],
-            )
+            own = [pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), *(pa.array(bits[:, i]) for i in range(BITMAP))]
+            none = [pa.nulls(len(sizes), pa.list_(pa.int64()))] * 2
+            yield pa.RecordBatch.from_arrays([ids, *own, *none], ["doc_id", "n_shingles", "key", *BITS, "lists", "counts"])
         if seen:
-            yield long_rows(batch.schema.field("doc_id").type, frequent(seen))
-
-    def long_rows(id_type: pa.DataType, lists: list[int]) -> pa.RecordBatch:
-        none = [pa.nulls(len(lists), t) for t in (id_type, pa.int64(), pa.int64())]
-        bits = [pa.nulls(len(lists), pa.int64())] * BITMAP
-        names = ["doc_id", "n_shingles", "key", "long_list", *BITS]
-        return pa.RecordBatch.from_arrays([*none, pa.array(lists, pa.int64()), *bits], names)
+            yield several(seen, ids.type)
 
     return describe
 
 
-def list_entries(words: int, percent: int, long_lists: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The entries of each text on its short lists."""
+def list_entries(words: int, percent: int, marks: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The entries of each text on its short lists.
+
+    A list goes by 32 bits of its shingle. Where two share them, their documents
+    meet for nothing, but none is missed.
+    """
 
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists, keys, sizes = [], [], []
+            lists, keys = [], []
             for shingles in distinct_shingles(batch.column("text"), words):
                 if len(shingles):
-                    lists.append(short_lists(shingles, long_lists, percent))
+                    lists.append(short_lists(shingles, marks, percent).astype(np.uint32))
                     keys.append(set_key(shingles))
-                    sizes.append(len(shingles))
             if lists:
-                own = [len(x) for x in lists]
+                own = np.repeat(np.array(keys, np.int64), [len(x) for x in lists])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(lists).view(np.int64)), pa.array(np.repeat(np.array(keys, np.int64), own)),
-                     pa.array(np.repeat(np.array(sizes, np.int64), own))],
-                    ["list", "key", "size"],
-                )
+                    [pa.array(np.concatenate(lists).view(np.int32)), pa.array(own)], ["list", "key"]
+                )
 
     return enter
 
@@ -155,47 +169,75 @@ def may_be_near(percent: int) -> Column:
     return sizes & (differing <= both - 2 * least_overlap(both, percent))
 
 
-def candidate_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """The sorted shingles of the sets in ``wanted(key, doc_id)``: key, shingles.
+def possibly_in(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``column`` is in that of ``wanted``, and a few others.
 
-    A bitmap of fixed size, made of the wanted ids' hashes, finds their texts
-    without a shuffle of all texts; what it lets through besides is dropped after.
+    A bitmap of fixed size, made of hashes, is broadcast in place of the values,
+    so that most other rows go before a shuffle. An exact join has to follow.
     """
+    bit = F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
+    word = F.floor(bit / 64).alias("__word")
+    flag = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int")).alias("__flag")
+    flags = wanted.select(word, flag).groupBy("__word").agg(F.bit_or("__flag").alias("__flags"))
+    near = rows.select("*", word, flag).join(F.broadcast(flags), "__word")
+    return near.where(F.col("__flags").bitwiseAND(F.col("__flag")) != 0).select(*rows.columns)
+
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def candidate_texts(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """One text for each set in ``wanted(key, doc_id)``: key, text, size and how many shingles fall in each cell."""
+
+    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own = list(distinct_shingles(batch.column("text"), words))
-            keys, data = [set_key(s) for s in own], [s.tobytes() for s in own]
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(data, pa.binary())], ["key", "shingles"])
+            keys, sizes = (pa.array([f(x) for x in own], pa.int64()) for f in (set_key, len))
+            cells = pa.array([cell_counts(x).tobytes() for x in own], pa.binary())
+            yield pa.RecordBatch.from_arrays([keys, batch.column("text"), sizes, cells], ["key", "text", "size", "cells"])
+
+    texts = possibly_in(docs, "doc_id", wanted).select("text")
+    found = texts.mapInArrow(described, "key long, text string, size long, cells binary")
+    return found.join(wanted.select("key"), "key", "left_semi").dropDuplicates(["key"])
 
-    bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
-    flag = F.expr("shiftleft(1L, cast(bit % 64 as int))")
-    word = F.floor(F.col("bit") / 64).alias("word")
-    flags = wanted.select(bit.alias("bit")).select(word, flag.alias("flag")).groupBy("word").agg(F.bit_or("flag").alias("flags"))
-    texts = docs.select("text", bit.alias("bit")).select("text", word, flag.alias("flag")).join(F.broadcast(flags), "word")
-    texts = texts.where(F.col("flags").bitwiseAND(F.col("flag")) != 0).select(text_or_empty().alias("text"))
-    found = texts.mapInArrow(sets, "key long, shingles binary").join(wanted.select("key"), "key", "left_semi")
-    return found.dropDuplicates(["key"])
+
+def cell_counts(shingles: np.ndarray) -> np.ndarray:
+    """Shingles in each of 1,024 cells, up to 255.
+
+    The counts of two sets differ by no more, in sum, than the sets do.
+    """
+    return np.minimum(np.bincount((shingles >> np.uint64(44)).astype(np.int64) & 1023, minlength=1024), 255).astype(np.uint8)
 
 
 def true_links(docs: DataFrame, pairs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of ``pairs(a, b)`` of set keys that are near enough by their shingles."""
+    """Those of ``pairs(a, b)`` of set keys that are near enough by their shingles.
+
+    Large sets fill the bitmaps, so pairs are tried by their cell counts before
+    the texts are brought together. Texts travel in place of their shingles, as
+    they take less than half the space.
+    """
+
+    def may_share(left: pd.Series, right: pd.Series, both: pd.Series) -> pd.Series:
+        counts = (np.frombuffer(b"".join(x), np.uint8).reshape(-1, 1024).astype(np.int16) for x in (left, right))
+        differing = np.abs(np.subtract(*counts)).sum(axis=1)
+        return pd.Series(differing <= both - 2 * -(-percent * both // (100 + percent)))
 
     def near(left: pd.Series, right: pd.Series) -> pd.Series:
         result = []
-        for x, y in zip(left, right, strict=True):
-            few, many = sorted((np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)), key=len)
+        for pair in zip(*(distinct_shingles(pa.array(x, pa.large_string()), words) for x in (left, right)), strict=True):
+            few, many = sorted(pair, key=len)
             shared = probed_overlap(few, many)
             result.append(100 * shared >= percent * (len(few) + len(many) - shared))
         return pd.Series(result, dtype=bool)
 
+    def side(name: str, *columns: str) -> DataFrame:
+        return texts.select(F.col("key").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in columns))
+
     pairs = stored(pairs, "pairs")
     keys = pairs.select(F.col("a").alias("key")).unionByName(pairs.select(F.col("b").alias("key"))).distinct()
-    shingles = stored(candidate_sets(docs, sets.join(keys, "key", "left_semi").select("key", "doc_id"), words), "shingles")
-    left = shingles.select(F.col("key").alias("a"), F.col("shingles").alias("left"))
-    right = shingles.select(F.col("key").alias("b"), F.col("shingles").alias("right"))
-    is_near = F.pandas_udf(near, "boolean")
-    return stored(pairs.join(left, "a").join(right, "b").where(is_near("left", "right")).select("a", "b"), "near")
+    texts = stored(candidate_texts(docs, sets.join(keys, "key", "left_semi").select("key", "doc_id"), words), "texts")
+    may_share, near = F.pandas_udf(may_share, "boolean"), F.pandas_udf(near, "boolean")
+    likely = pairs.join(side("a", "cells", "size"), "a").join(side("b", "cells", "size"), "b")
+    likely = stored(likely.where(may_share("a_cells", "b_cells", F.col("a_size") + F.col("b_size"))).select("a", "b"), "likely")
+    left, right = (possibly_in(side(name, "text"), name, likely) for name in ("a", "b"))
+    return stored(likely.join(left, "a").join(right, "b").where(near("a_text", "b_text")).select("a", "b"), "near")
 
 
 def linked_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -212,21 +254,23 @@ def linked_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     """
     rows = docs.select("doc_id", text_or_empty().alias("text"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    columns = ", ".join(f"{name} long" for name in ("n_shingles", "key", "long_list", *BITS))
-    described = stored(rows.mapInArrow(set_describer(words), f"doc_id {id_type}, {columns}"), "sets")
-    texts = described.where("long_list is null")
+    columns = ", ".join(f"{name} long" for name in ("n_shingles", "key", *BITS))
+    schema = f"doc_id {id_type}, {columns}, lists array<long>, counts array<long>"
+    described = stored(rows.mapInArrow(set_describer(words), schema), "sets")
+    texts = described.where("key is not null")
     sets = (
         texts.where("n_shingles > 0 and doc_id is not null")
         .groupBy("key")
         .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), *(F.first(b).alias(b) for b in BITS))
     )
     sets = stored(sets, "distinct-sets")
-    named = described.where("long_list is not null").groupBy("long_list").count()
-    named = named.orderBy(F.desc("count"), "long_list").limit(LONG_LISTS).select("long_list").toPandas()
-    long_lists = np.sort(named["long_list"].to_numpy(np.int64).view(np.uint64))
+    marks = long_list_marks(
+        described.where("key is null").select(F.inline(F.arrays_zip("lists", "counts"))).toDF("list", "n")
+    )
 
-    entries = rows.where("doc_id is not null").mapInArrow(list_entries(words, percent, long_lists), "list long, key long, size long")
+    entries = rows.where("doc_id is not null").mapInArrow(list_entries(words, percent, marks), "list int, key long")
     entries = stored(entries, "entries")
+    entries = possibly_in(entries, "list", entries.groupBy("list").count().where("count > 1"))
     leaders = entries.groupBy("list").agg(F.min("key").alias("leader"), F.max("key").alias("last")).where("leader < last")
     shared = stored(entries.join(leaders.drop("last"), "list").select("list", "key", "leader").distinct(), "shared")
 
