@@ -104,7 +104,7 @@ def trusted_patterns(
     )
     words = F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))
     pairs = docs.select(words.alias("words")).select(
-        F.explode(F.zip_with("words", F.slice("words", 2, 2**31 - 1), lambda a, b: F.xxhash64(a, b))).alias("pair")
+        F.explode(F.zip_with("words", F.slice("words", 2, F.size("words")), lambda a, b: F.xxhash64(a, b))).alias("pair")
     )
     occurrences = pairs.join(hashes, "pair").groupBy("pair").agg(F.count("*").alias("occurrences"))
     words_of = F.split("context", r"[\x20\x09-\x0D]+")
