@@ -100,7 +100,7 @@ def neighbour_fingerprints(docs: DataFrame) -> DataFrame:
             "near_edited": likeness(own[:n], changed),
             "near_next": likeness(own[:n], own[1:]),
             "range": [None] * n, "place": [None] * n, "text": [None] * n,
-        }, schema=arrow)
+        }, schema=arrow)
 
     def seam(doc_id: object, text: str, place: int) -> pa.RecordBatch:
         row = {"doc_id": doc_id, "text": text, "range": TaskContext.get().partitionId(), "place": place}
@@ -122,7 +122,7 @@ def neighbour_fingerprints(docs: DataFrame) -> DataFrame:
         ("doc_id", _arrow_type(docs)), ("n_chars", pa.int64()), ("edited_sha256", pa.string()),
         ("fingerprint", pa.binary()), ("edited_fingerprint", pa.binary()), ("near_edited", pa.float64()),
         ("near_next", pa.float64()), ("range", pa.int32()), ("place", pa.int32()), ("text", pa.string()),
-    ])
+    ])
     rows = docs.select("doc_id", text_or_empty().alias("text"))
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     read = stored(ordered.mapInArrow(through, schema), "fingerprints")
@@ -143,7 +143,7 @@ def neighbour_fingerprints(docs: DataFrame) -> DataFrame:
         F.lower(F.hex("fingerprint")).alias("fingerprint"),
         F.lower(F.hex("edited_fingerprint")).alias("edited_fingerprint"),
         "near_edited", "near_next",
-    )
+    )
 
 
 def _arrow_type(docs: DataFrame) -> pa.DataType:

@@ -38,7 +38,7 @@ from courtline.llm.tables import never_null, stored, text_or_empty
 BITMAP = 16
 BITS = [f"bits{i}" for i in range(BITMAP)]
 # Shingles of neighbouring documents that are counted together to find long lists.
-COUNTED = 4_000_000
+COUNTED = 2_000_000
 # Bits that mark long lists, by the first bits of the shingle, and how many lists are marked at most.
 LENGTH_BITS = 24
 MARKED_LISTS = 1 << (LENGTH_BITS - 3)
@@ -221,8 +221,8 @@ def true_links(docs: DataFrame, pairs: DataFrame, sets: DataFrame, words: int, p
 
     def near(left: pd.Series, right: pd.Series) -> pd.Series:
         result = []
-        for pair in zip(*(distinct_shingles(pa.array(x, pa.large_string()), words) for x in (left, right)), strict=True):
-            few, many = sorted(pair, key=len)
+        for texts in zip(left, right, strict=True):
+            few, many = sorted(distinct_shingles(pa.array(texts, pa.large_string()), words), key=len)
             shared = probed_overlap(few, many)
             result.append(100 * shared >= percent * (len(few) + len(many) - shared))
         return pd.Series(result, dtype=bool)

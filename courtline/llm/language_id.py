@@ -154,7 +154,7 @@ def identified_languages(docs: DataFrame, sample: Sample) -> DataFrame:
         own = parser(sample)
         for batch in batches:
             texts = batch.column("text").cast(pa.large_string()).fill_null("")
-            for at, block in blocks(texts):
+            for at, block in blocks(texts, 1 << 20):
                 rates, letters = own.phrases_per_letter(block.to_pylist())
                 best = rates.argmin(axis=1) if own.languages else np.zeros(len(block), int)
                 order = np.sort(np.column_stack([rates, np.ones((len(block), 2))]), axis=1)

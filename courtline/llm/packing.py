@@ -54,7 +54,7 @@ def document_pieces(docs: DataFrame, vocabulary: str, capacity: int = 1024, sepa
                 [batch.column("doc_id").take(pa.array(row, pa.int64())), pa.array(piece, pa.int32()),
                  *(pa.array(x, pa.int64()) for x in (start, length, crc))],
                 ["doc_id", "piece", "start", "length", "ids_crc32"],
-            )
+            )
 
     schema = PIECE.format(id=docs.schema["doc_id"].dataType.simpleString())
     return docs.select("doc_id", text_or_empty().alias("text")).mapInArrow(cut, schema)
