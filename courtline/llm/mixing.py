@@ -163,10 +163,12 @@ def mixed_sources(
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The documents of the mix: each row of ``docs`` as often as ``mixed_sources`` takes it, with all its columns."""
-    key = Window.partitionBy("__id", "__size").orderBy(F.lit(0))
+    key = ["__id", "__size"]
     taken = mixed_sources(docs, **options).select(never_null("doc_id").alias("__id"), F.col("size").alias("__size"), "copies")
-    taken = taken.withColumn("__nth", F.row_number().over(key)).withColumnRenamed("copies", "__copies")
+    # Rows alike in both are served in turn. Joining on just what the rows are
+    # numbered within lets one shuffle of the texts do for both.
+    taken = taken.groupBy(*key).agg(F.sort_array(F.collect_list("copies")).alias("__copies"))
     rows = docs.withColumn("__id", never_null("doc_id")).withColumn("__size", word_count())
-    rows = rows.withColumn("__nth", F.row_number().over(key))
-    repeated = F.explode(F.array_repeat(F.lit(0), F.col("__copies"))).alias("__copy")
-    return rows.join(taken.where("__copies > 0"), ["__id", "__size", "__nth"]).select(*docs.columns, repeated).drop("__copy")
+    rows = rows.withColumn("__nth", F.row_number().over(Window.partitionBy(*key).orderBy(F.lit(0))))
+    copies = F.element_at("__copies", F.col("__nth"))
+    return rows.join(taken, key).select(*docs.columns, F.explode(F.array_repeat(F.lit(0), copies)).alias("__copy")).drop("__copy")
