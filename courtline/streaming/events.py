@@ -103,7 +103,7 @@ def _field(p: Column, name: str, dtype: T.DataType) -> Column:
         return text
     if isinstance(dtype, (T.IntegerType, T.LongType)):
         return whole_number(text, dtype.simpleString())
-    return F.nullif(text.try_cast(dtype), F.lit(float("nan")))
+    return text.try_cast(dtype)
 
 
 def decoded_records(classified: DataFrame) -> DataFrame:
