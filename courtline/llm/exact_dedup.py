@@ -71,7 +71,7 @@ def exact_duplicates(docs: DataFrame, capacity: int = 1000) -> DataFrame:
     doc_id, keep_id, group_size, kept and text_sha256.
 
     A null text is an empty text, and a null doc_id sorts before all others. Rows
-    that repeat doc_id and text each count in group_size and share one verdict.
+    that repeat doc_id and text each count in group_size and stay or go together.
     An empty table gives an empty result; other columns are ignored.
     """
     rows = stored(
