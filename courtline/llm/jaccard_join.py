@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from courtline.llm.components import connected_components
 from courtline.llm.shingles import distinct_shingles, mixed
-from courtline.llm.tables import never_null, stored, text_or_empty
+from courtline.llm.tables import map_texts, never_null, stored, text_or_empty
 
 # 64-bit words of the parity bitmap.
 BITMAP = 16
@@ -194,7 +194,7 @@ def candidate_texts(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame
             yield pa.RecordBatch.from_arrays([keys, batch.column("text"), sizes, cells], ["key", "text", "size", "cells"])
 
     texts = possibly_in(docs, "doc_id", wanted).select("text")
-    found = texts.mapInArrow(described, "key long, text string, size long, cells binary")
+    found = map_texts(texts, described, "key long, text string, size long, cells binary")
     return found.join(wanted.select("key"), "key", "left_semi").dropDuplicates(["key"])
 
 
@@ -256,7 +256,7 @@ def linked_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     id_type = docs.schema["doc_id"].dataType.simpleString()
     columns = ", ".join(f"{name} long" for name in ("n_shingles", "key", *BITS))
     schema = f"doc_id {id_type}, {columns}, lists array<long>, counts array<long>"
-    described = stored(rows.mapInArrow(set_describer(words), schema), "sets")
+    described = stored(map_texts(rows, set_describer(words), schema), "sets")
     texts = described.where("key is not null")
     sets = (
         texts.where("n_shingles > 0 and doc_id is not null")
@@ -268,7 +268,7 @@ def linked_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
         described.where("key is null").select(F.inline(F.arrays_zip("lists", "counts"))).toDF("list", "n")
     )
 
-    entries = rows.where("doc_id is not null").mapInArrow(list_entries(words, percent, marks), "list int, key long")
+    entries = map_texts(rows.where("doc_id is not null"), list_entries(words, percent, marks), "list int, key long")
     entries = stored(entries, "entries")
     entries = possibly_in(entries, "list", entries.groupBy("list").count().where("count > 1"))
     leaders = entries.groupBy("list").agg(F.min("key").alias("leader"), F.max("key").alias("last")).where("leader < last")

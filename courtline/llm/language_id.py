@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from courtline.llm.shingles import blocks
-from courtline.llm.tables import text_or_empty
+from courtline.llm.tables import map_texts, text_or_empty
 
 UNKNOWN = "und"
 # Letters with a symbol of their own; rarer ones share one that no sample holds.
@@ -118,7 +118,7 @@ class CrossParser:
         return rates, letters
 
 
-@functools.lru_cache(maxsize=2)
+@functools.lru_cache(maxsize=1)
 def parser(sample: Sample) -> CrossParser:
     return CrossParser(sample)
 
@@ -170,7 +170,7 @@ def identified_languages(docs: DataFrame, sample: Sample) -> DataFrame:
     docs = docs.drop("lang_pred", "score", "phrase_rate")
     schema = StructType([*docs.schema.fields])
     schema = schema.add("lang_pred", "string").add("score", "double").add("phrase_rate", "double")
-    return docs.mapInArrow(identify, schema)
+    return map_texts(docs, identify, schema)
 
 
 def documents_in_known_languages(docs: DataFrame, sample: Sample, most_phrases: float = 0.5) -> DataFrame:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtline.llm.tables import stored, text_or_empty
+from courtline.llm.tables import map_texts, stored, text_or_empty
 from courtline.llm.tokens import token_ids
 
 PIECE = "doc_id {id}, piece int, start long, length long, ids_crc32 long"
@@ -57,7 +57,7 @@ def document_pieces(docs: DataFrame, vocabulary: str, capacity: int = 1024, sepa
             )
 
     schema = PIECE.format(id=docs.schema["doc_id"].dataType.simpleString())
-    return docs.select("doc_id", text_or_empty().alias("text")).mapInArrow(cut, schema)
+    return map_texts(docs.select("doc_id", text_or_empty().alias("text")), cut, schema)
 
 
 def best_fit(lengths: list[int], capacity: int, open_bins: int) -> tuple[list[int], list[int], set[int]]:

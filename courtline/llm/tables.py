@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from courtline.session import run_folder
 
 # The ASCII white space that separates words: space, tab, line feed, vertical tab, form feed, return.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
+# Size at which a batch of texts is handed to Python; one longer text is a batch of its own.
+BATCH_BYTES = 4 << 20
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +31,17 @@ def never_null(column: str) -> Column:
     return F.coalesce(F.concat(F.lit("="), F.col(column).cast("string")), F.lit(""))
 
 
+def map_texts(
+    docs: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """``docs.mapInArrow`` in batches bounded by their size and not only by their rows.
+
+    The bound is a setting of the session and stays in force there.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return docs.mapInArrow(function, schema)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a table to the shared checkpoint folder and read it back.
 
