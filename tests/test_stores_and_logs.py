@@ -8,7 +8,7 @@ from courtline.plans import warehouse as wh
 from courtline.sources.listings import read_game_listings
 from courtline.streaming import jobs as sj
 
-from helpers import listings_df
+from helpers import game_line, lines_df, listings_df, player
 
 
 @pytest.fixture(scope="module")
@@ -76,3 +76,21 @@ def test_number_in_order(spark):
     numbered = number_in_order(df, [df["v"].desc()], "n")
     assert numbered.where("n <> 1000 - v").isEmpty()
 
+
+def test_second_load_rewrites_only_its_season(spark, sf001, scratch):
+    def lines(*games):
+        return lines_df(spark, [(f"{g}.jsonl", game_line(g, [player(1, 11, n), player(2, 21, 5)])) for g, n in games])
+
+    old, new, newer = ("0022200001", 10), ("0022300001", 20), ("0022300002", 30)
+    stores = {name: st.TableStore(spark, f"{scratch}/{name}") for name in ("once", "twice")}
+    wh.batch_load_warehouse(spark, sf001, stores["once"].root, lines=lines(old, new, newer))
+    wh.batch_load_warehouse(spark, sf001, stores["twice"].root, lines=lines(old, new))
+    before = stores["twice"].current()
+    wh.batch_load_warehouse(spark, sf001, stores["twice"].root, lines=lines(newer))
+    after = stores["twice"].current()
+    for table in ("records", "dim_game", "fact_player_game_stats", "documents", "played_in_edges"):
+        kept = {season for season in before[table] if before[table][season] == after[table][season]}
+        assert kept == {"season_year=2022"} and set(after[table]) == {"season_year=2022", "season_year=2023"}
+    for table in wh.MODEL_TABLES:
+        one, two = (s.read(table).drop("created_at", "updated_at", "createdAt", "updatedAt") for s in stores.values())
+        assert _rows(one) == _rows(two), table
