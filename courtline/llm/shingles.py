@@ -53,13 +53,19 @@ def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[in
         at = to
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and the number of words of each text."""
-    data, offsets = text_bytes(texts)
-    if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(texts), np.int64)
+def next_space(data: np.ndarray, at: int) -> int:
+    """The place of the first white space from ``at`` on, or the end."""
+    for low in range(at, len(data), BLOCK_BYTES):
+        space = _SPACE[data[low : low + BLOCK_BYTES]]
+        if space.any():
+            return low + int(space.argmax())
+    return len(data)
+
+
+def hashed_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words in a run of bytes and where they begin; no word runs across ``offsets``."""
     word = ~_SPACE[data]
-    cut = np.zeros(len(data) + 1, bool)  # a text begins here, so no word runs across
+    cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
     begins = word.copy()
     begins[1:] &= ~word[:-1] | cut[1:-1]
@@ -79,8 +85,26 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     back = np.full(len(data), _BASE_INVERSE)
     back[0] = 1
     np.multiply.accumulate(back, out=back)
-    counts = np.diff(np.searchsorted(first, offsets))
-    return mixed(sums * back[first]), counts
+    return mixed(sums * back[first]), first
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and the number of words of each text.
+
+    A very long text is hashed in runs that end at white space, so only its
+    words and not its bytes count for the memory needed.
+    """
+    data, offsets = text_bytes(texts)
+    hashes, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    at = 0
+    while at < len(data):
+        to = next_space(data, at + BLOCK_BYTES)
+        own = offsets[np.searchsorted(offsets, at) : np.searchsorted(offsets, to, side="right")]
+        found, first = hashed_words(data[at:to], own - at)
+        hashes.append(found)
+        places.append(first + at)
+        at = to
+    return np.concatenate(hashes), np.diff(np.searchsorted(np.concatenate(places), offsets))
 
 
 def shingle_hashes(texts: pa.Array, k: int) -> tuple[np.ndarray, np.ndarray]:
