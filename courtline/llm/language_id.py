@@ -12,7 +12,6 @@ step, in numpy.
 
 from __future__ import annotations
 
-import functools
 from collections import Counter
 from collections.abc import Iterator
 
@@ -118,11 +117,6 @@ class CrossParser:
         return rates, letters
 
 
-@functools.lru_cache(maxsize=1)
-def parser(sample: Sample) -> CrossParser:
-    return CrossParser(sample)
-
-
 def language_sample(labelled: DataFrame, documents: int = 64, characters: int = 30_000) -> Sample:
     """Sample text of each language of ``labelled(doc_id, text, lang)``.
 
@@ -151,7 +145,8 @@ def identified_languages(docs: DataFrame, sample: Sample) -> DataFrame:
     """
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = parser(sample)
+        # Built for each task, as a worker that kept it would hold its memory through all later stages.
+        own = CrossParser(sample)
         for batch in batches:
             texts = batch.column("text").cast(pa.large_string()).fill_null("")
             for at, block in blocks(texts, 1 << 20):

@@ -36,10 +36,16 @@ def map_texts(
 ) -> DataFrame:
     """``docs.mapInArrow`` in batches bounded by their size and not only by their rows.
 
-    The bound is a setting of the session and stays in force there.
+    The bound is a setting of the session and stays in force there. A worker
+    lives on after its task, so it gives free memory back at the end.
     """
+
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
     docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
-    return docs.mapInArrow(function, schema)
+    return docs.mapInArrow(mapped, schema)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
