@@ -16,11 +16,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from courtline.operators import documents as docs
 from courtline.operators import graph as gr
 from courtline.operators import star
-from courtline.schemas import LOG_SCHEMA, RECORD_FIELDS, RECORD_KEY
+from courtline.operators.store import TableStore, touched_seasons
+from courtline.schemas import LOG_SCHEMA, RECORD_FIELDS, RECORD_KEY, RECORD_SCHEMA
 from courtline.session import prepare, run_folder
 from courtline.streaming import events as ev
 from courtline.streaming import live
@@ -182,41 +184,70 @@ def latest_batch(spark: SparkSession, root: str) -> DataFrame:
 
 # Warehouse ingest -----------------------------------------------------------------
 
-def _records_from_batch(decoded: DataFrame) -> DataFrame:
-    """Latest valid message per record key within a batch, by arrival order."""
-    order = ev.arrival_order()
-    return decoded.groupBy(*RECORD_KEY).agg(
-        F.max_by(F.struct(*[c for c in RECORD_FIELDS if c not in RECORD_KEY], "partition", "offset",
-                          "timestamp"), order).alias("_v")
-    ).select(*RECORD_KEY, "_v.*")
-
-
-def _merge_latest(stored: DataFrame | None, fresh: DataFrame) -> DataFrame:
-    """Keep, per key, the row with the greater arrival order."""
-    if stored is None:
-        return fresh
-    return _records_from_batch(stored.unionByName(fresh))
+def _latest_by(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key, the row that arrived last."""
+    rest = [c for c in rows.columns if c not in keys]
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*rest), ev.arrival_order()).alias("_v")).select(*keys, "_v.*")
 
 
 def _star_tables(records: DataFrame) -> dict[str, DataFrame]:
-    order = ev.arrival_order()
-    games = star.dim_game(records, order=order)
+    games = star.dim_game(records, order=ev.arrival_order())
     return {
         "star": star.fact_player_game_stats(records, games),
         "dim_game": games,
-        "dim_team": star.dim_team(records, order=order),
-        "dim_player": star.dim_player(records, order=order),
-        "dim_date": star.dim_date(records),
-        "dim_position": star.dim_position(records.sparkSession),
+        "game_dates": records.select("source_game_id", "game_date").distinct(),
     }
 
 
-# Tables of each model; the one named like the model has its player-game rows.
+# Tables of each model that follow from whole seasons of records; the one named like the model has its player-game rows.
 MODEL_TABLES = {
     "star": _star_tables,
     "documents": lambda records: {"documents": docs.to_documents(records)},
     "graph": lambda records: {"graph": gr.played_in_edges(records)},
 }
+ARRIVAL = ["partition", "offset", "timestamp"]
+
+
+def _write_dimensions(store: TableStore, fresh: DataFrame, game_dates: dict[str, str], version: int) -> dict[str, str]:
+    """Write the dimensions that span seasons, from their own last state and the fresh records.
+
+    The last message of a team or player is never replaced by an earlier one, so
+    one kept row for each is enough and no stored record is read again.
+    """
+    spark, written = store.spark, {}
+    for dimension, key, fields, build in (
+        ("dim_team", "source_team_id", star.TEAM_FIELDS, star.dim_team),
+        ("dim_player", "source_person_id", [*star.PLAYER_FIELDS, "position_code", "jersey_number"], star.dim_player),
+    ):
+        state = f"{dimension}_latest"
+        rows, known = fresh.select(key, *fields, *ARRIVAL), store.read(state)
+        written[state] = store.write(state, _latest_by(rows if known is None else known.unionByName(rows), [key]), version)
+        written[dimension] = store.write(dimension, build(spark.read.parquet(written[state]), ev.arrival_order()), version)
+    dates = star.dim_date(spark.read.parquet(*game_dates.values()))
+    return {**written, "dim_date": store.write("dim_date", dates, version),
+            "dim_position": store.write("dim_position", star.dim_position(spark), version)}
+
+
+def upsert_batch(store: TableStore, model: str, fresh: DataFrame) -> None:
+    """Merge the latest records of a micro-batch into the store and publish the model's tables with them.
+
+    Only the seasons that the batch touches are read and written. Merging the
+    same batch once more changes nothing, as the row that arrived last wins.
+    """
+    seasons = touched_seasons(fresh)
+    if not seasons:
+        return
+    version = store.next_version()
+    known = store.read("records", seasons)
+    merged = fresh if known is None else _latest_by(known.unionByName(fresh), RECORD_KEY)
+    written = {"records": store.write_seasons("records", merged, version)}
+    touched = store.spark.read.parquet(*(written["records"][season] for season in seasons))
+    for name, table in MODEL_TABLES[model](touched).items():
+        game_id = "sourceGameId" if name == "documents" else "source_game_id"
+        written[name] = store.write_seasons(name, table, version, game_id)
+    if model == "star":
+        written.update(_write_dimensions(store, fresh, written["game_dates"], version))
+    store.publish(written, version)
 
 
 def start_warehouse_stream(spark: SparkSession, source: LogSource, model: str, root: str,
@@ -229,16 +260,14 @@ def start_warehouse_stream(spark: SparkSession, source: LogSource, model: str, r
     if max_messages is not None and source.kind == "files" and not source.max_files_per_trigger:
         source = replace(source, max_files_per_trigger=1)
 
+    store = TableStore(spark, root)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         classified = ev.classify_messages(batch).persist()
         ev.rejects(classified).write.mode("overwrite").parquet(_batch_folder(f"{root}/rejects", batch_id))
-        fresh = _records_from_batch(ev.decoded_records(classified))
-        stored = _previous_version(spark, f"{root}/records", batch_id)
-        merged = _merge_latest(stored, fresh)
-        merged.write.mode("overwrite").parquet(_batch_folder(f"{root}/records", batch_id))
-        current = spark.read.parquet(_batch_folder(f"{root}/records", batch_id))
-        for name, table in MODEL_TABLES[model](current).items():
-            table.write.mode("overwrite").parquet(_batch_folder(f"{root}/{name}", batch_id))
+        fresh = _latest_by(ev.decoded_records(classified).drop("event_id"), RECORD_KEY).persist()
+        upsert_batch(store, model, fresh)
+        fresh.unpersist()
         classified.unpersist()
 
     return run_until_idle(source.read_stream(spark), f"{root}/_checkpoint", handle, available_now=available_now,
@@ -250,23 +279,22 @@ def stream_into_warehouse(spark: SparkSession, source: LogSource, model: str = "
     """Consume the log into one warehouse model with micro-batch upserts.
 
     Each batch keeps the last valid message per (game, team, player), merges it
-    into the stored records (later arrival wins) and writes a new version of
-    the records and of the model's tables, all named by the batch id. Returns
-    the final records (42 fields) and the model's player-game table.
+    into the stored records (later arrival wins) and publishes new versions of
+    the seasons it touches, of the records and the model's tables together.
+    Returns the final records (42 fields) and the model's player-game table.
 
     ``max_messages`` ends the run early, between two micro-batches; a later run
     with the same ``root`` takes in the rest.
     """
     root = root or run_folder(spark, f"ingest-{model}")
     start_warehouse_stream(spark, source, model, root, max_messages=max_messages)
-    records = latest_batch(spark, f"{root}/records")
-    return records.select(*RECORD_FIELDS), latest_batch(spark, f"{root}/{model}")
-
-
-def _previous_version(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
-    """The newest version written by a batch before ``batch_id``, if any."""
-    done = [number for number in finished_batches(spark, root) if number < batch_id]
-    return spark.read.parquet(_batch_folder(root, done[-1])) if done else None
+    store = TableStore(spark, root)
+    records = store.read("records")
+    if records is None:  # no valid message so far
+        arrival = [field for field in LOG_SCHEMA if field.name in ARRIVAL]
+        records = spark.createDataFrame([], StructType([*RECORD_SCHEMA, *arrival]))
+        return records.select(*RECORD_FIELDS), MODEL_TABLES[model](records)[model]
+    return records.select(*RECORD_FIELDS), store.read(model)
 
 
 def fan_out(spark: SparkSession, source: LogSource, models: tuple[str, ...] = ("star", "documents", "graph"),

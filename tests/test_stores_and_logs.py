@@ -1,14 +1,18 @@
 """What the jobs write, read back; and streams over logs in several files."""
 
+import json
+
 import pytest
+from pyspark.sql import functions as F
 
 from courtline.operators import store as st
 from courtline.operators.ordering import number_in_order
 from courtline.plans import warehouse as wh
+from courtline.schemas import RECORD_FIELDS
 from courtline.sources.listings import read_game_listings
 from courtline.streaming import jobs as sj
 
-from helpers import game_line, lines_df, listings_df, player
+from helpers import game_line, lines_df, listings_df, log_df, player
 
 
 @pytest.fixture(scope="module")
@@ -47,9 +51,8 @@ def test_failing_model_leaves_the_others_whole(spark, sf001, scratch, monkeypatc
     monkeypatch.setitem(sj.MODEL_TABLES, "documents", fail)
     with pytest.raises(Exception, match="made to fail"):
         sj.fan_out(spark, sj.LogSource(sf001, "player_game_events"), root=scratch)
-    star, graph = (sj.latest_batch(spark, f"{scratch}/{m}/{m}").count() for m in ("star", "graph"))
-    assert star == graph > 0
-    assert sj.latest_batch(spark, f"{scratch}/star/dim_team").count() > 0
+    star, graph = (st.TableStore(spark, f"{scratch}/{m}") for m in ("star", "graph"))
+    assert star.read("star").count() == graph.read("graph").count() > 0
 
 
 def test_stored_listings_are_skipped(spark, scratch):
@@ -94,3 +97,34 @@ def test_second_load_rewrites_only_its_season(spark, sf001, scratch):
     for table in wh.MODEL_TABLES:
         one, two = (s.read(table).drop("created_at", "updated_at", "createdAt", "updatedAt") for s in stores.values())
         assert _rows(one) == _rows(two), table
+
+
+def test_stream_rewrites_only_touched_seasons(spark, scratch):
+    def message(game, team, person, points, tricode="PGU"):
+        values = {**dict.fromkeys(RECORD_FIELDS), "source_game_id": game, "source_team_id": team, "source_person_id": person,
+                  "team_tricode": tricode, "game_date": f"20{game[3:5]}-11-01T00:00:00Z", "points": points}
+        return json.dumps({"event_type": "player_game_record", "schema_version": "1.0.0", "payload": values})
+
+    def take(name, *values):
+        # A log of made-up messages; each call adds a file, and so a micro-batch.
+        log = log_df(spark, list(values)).withColumn("offset", F.col("offset") + take.sent)
+        log = log.withColumn("timestamp", F.col("timestamp") + F.make_dt_interval(F.lit(take.sent)))
+        log.coalesce(1).write.mode("append").parquet(f"{scratch}/{name}.parquet")
+        take.sent += len(values)
+        return sj.stream_into_warehouse(spark, sj.LogSource(scratch, name), "star", f"{scratch}/out")
+
+    take.sent = 0
+    records, fact = take("events", "no message")
+    assert records.count() == fact.count() == 0
+    take("events", message("0022200001", 1, 11, 5), message("0022300001", 1, 11, 7), message("0022300001", 2, 21, 1, "BBR"))
+    store = st.TableStore(spark, f"{scratch}/out")
+    before = store.current()
+    records, fact = take("events", message("0022300001", 1, 11, 9, "NEW"))
+    after = store.current()
+    for table in ("records", "star", "dim_game"):
+        assert {s for s in after[table] if after[table][s] == before[table][s]} == {"season_year=2022"}
+    assert {(r["source_game_id"], r["source_person_id"], r["points"]) for r in fact.collect()} == {
+        ("0022200001", 11, 5), ("0022300001", 11, 9), ("0022300001", 21, 1)}
+    assert records.count() == 3
+    assert {(r["source_team_id"], r["team_tricode"]) for r in store.read("dim_team").collect()} == {(1, "NEW"), (2, "BBR")}
+    assert store.read("dim_player").count() == store.read("dim_date").count() == 2
