@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtline.llm.tables import WHITE_SPACE, WORD, stored, text_or_empty
+from courtline.llm.tables import WORD, stored, text_or_empty
 
 KINDS = ("email", "ip", "card", "phone")
 
