@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.functions import date_from_key, date_key, utrim
+from courtline.functions import date_key
 from courtline.schemas import INGEST_ORDER, MEASURES, PERCENT_MEASURES, POSITION_SEEDS, RECORD_KEY
 
 TEAM_FIELDS = ["team_tricode", "team_name", "team_city", "team_slug"]
