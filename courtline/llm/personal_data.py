@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtline.llm.jaccard_join import possibly_in
 from courtline.llm.tables import WORD, stored, text_or_empty
 
 KINDS = ("email", "ip", "card", "phone")
@@ -86,35 +87,29 @@ def located_matches(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return found.select("row", "doc_id"), placed.withColumn("start", F.col("end") - F.length("value"))
 
 
-def trusted_patterns(
-    docs: DataFrame, seeds: DataFrame, tokens: DataFrame, support: int, trust: float, most: int, rounds: int
-) -> DataFrame:
+def trusted_patterns(docs: DataFrame, seeds: DataFrame, tokens: DataFrame, support: int, trust: float, rounds: int) -> DataFrame:
     """Contexts after which personal data of one kind stands with at least the share ``trust``.
 
-    A context counts when ``support`` different seeds follow it; at most ``most``
-    contexts, the best supported, are followed up. A token's score is that of its
-    best pattern, a seed's is 1, and a pattern's is the sum over the tokens after
-    it divided by all its occurrences in the corpus.
+    Every context counts that ``support`` different seeds follow. A token's score
+    is that of its best pattern, a seed's is 1, and a pattern's is the sum over
+    the tokens after it divided by all its occurrences in the corpus.
     """
-    supported = seeds.where("context <> ''").groupBy("kind", "context").agg(F.countDistinct("value").alias("seeds"))
-    supported = supported.where(F.col("seeds") >= support).orderBy(F.desc("seeds"), "kind", "context").limit(most)
-    supported = stored(supported.select("kind", "context"), "contexts")
-    hashes = F.broadcast(
-        supported.select(F.xxhash64(*(F.element_at(F.split("context", r"[\x20\x09-\x0D]+"), i) for i in (1, 2))).alias("pair")).distinct()
-    )
+    supported = seeds.where("context <> ''").groupBy("kind", "context")
+    supported = supported.agg(F.countDistinct("value").alias("seeds"), F.count("*").alias("known"))
+    words_of = F.split("context", r"[\x20\x09-\x0D]+")
+    pair = F.xxhash64(F.element_at(words_of, 1), F.element_at(words_of, 2)).alias("pair")
+    supported = stored(supported.where(F.col("seeds") >= support).select("kind", "context", "known", pair), "contexts")
     words = F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))
     pairs = docs.select(words.alias("words")).select(
         F.explode(F.zip_with("words", F.slice("words", 2, F.size("words")), lambda a, b: F.xxhash64(a, b))).alias("pair")
     )
-    occurrences = pairs.join(hashes, "pair").groupBy("pair").agg(F.count("*").alias("occurrences"))
-    words_of = F.split("context", r"[\x20\x09-\x0D]+")
-    patterns = supported.withColumn("pair", F.xxhash64(F.element_at(words_of, 1), F.element_at(words_of, 2)))
-    patterns = stored(patterns.join(occurrences, "pair").drop("pair"), "patterns")
+    occurrences = possibly_in(pairs, "pair", supported).groupBy("pair").agg(F.count("*").alias("occurrences"))
+    patterns = stored(supported.join(occurrences, "pair").drop("pair"), "patterns")
 
-    known = seeds.join(patterns, ["kind", "context"]).groupBy("kind", "context").agg(F.count("*").alias("known"))
-    unknown = tokens.join(patterns.select("kind", "context"), "context").groupBy("kind", "context", "value").agg(F.count("*").alias("n"))
-    unknown = stored(unknown, "graph")
-    scores = patterns.join(known, ["kind", "context"]).withColumn("score", F.least(F.lit(1.0), F.col("known") / F.col("occurrences")))
+    # Counted before the join, so that a common context is not one task's work.
+    unknown = possibly_in(tokens, "context", patterns).groupBy("context", "value").agg(F.count("*").alias("n"))
+    unknown = stored(unknown.join(patterns.select("kind", "context"), "context"), "graph")
+    scores = patterns.withColumn("score", F.least(F.lit(1.0), F.col("known") / F.col("occurrences")))
     for i in range(rounds):
         values = unknown.join(scores.select("kind", "context", "score"), ["kind", "context"])
         values = values.groupBy("kind", "value").agg(F.max("score").alias("value_score"))
@@ -126,9 +121,7 @@ def trusted_patterns(
     return scores.where(F.col("score") >= trust).select("kind", "context", "score")
 
 
-def personal_data(
-    docs: DataFrame, support: int = 5, trust: float = 0.5, most_patterns: int = 10_000, rounds: int = 3
-) -> DataFrame:
+def personal_data(docs: DataFrame, support: int = 5, trust: float = 0.5, rounds: int = 3) -> DataFrame:
     """Spans of personal data in every whole text of ``docs(doc_id, text)``.
 
     Returns one row for each row of ``docs``: doc_id, base (spans with a known
@@ -151,9 +144,10 @@ def personal_data(
     )
     tokens = tokens.join(base.select("row", "start", "end"), overlap, "left_anti").drop("kind")
     tokens = stored(tokens, "tokens")
-    patterns = trusted_patterns(texts, base, tokens, support, trust, most_patterns, rounds)
-    best = Window.partitionBy("row", "start").orderBy(F.desc("score"), "kind")
-    extra = tokens.join(F.broadcast(patterns), "context").withColumn("turn", F.row_number().over(best)).where("turn = 1")
+    patterns = trusted_patterns(texts, base, tokens, support, trust, rounds)
+    best = Window.partitionBy("context").orderBy(F.desc("score"), "kind")
+    patterns = stored(patterns.withColumn("turn", F.row_number().over(best)).where("turn = 1"), "trusted")
+    extra = possibly_in(tokens, "context", patterns).join(patterns, "context")
     order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).alias("order")
     span = F.struct("start", order, "kind", "end")
     both = base.select("row", F.lit(True).alias("base"), span.alias("span"))

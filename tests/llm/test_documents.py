@@ -109,6 +109,14 @@ def test_personal_data_by_form_and_context(docs):
     assert len(found) == len(rows)
 
 
+def test_every_supported_context_is_followed_up(docs):
+    # Made-up addresses after 10,000 different words, and a label that comes last in every order.
+    rows = [(i, " ".join(f"w{i}x{j} is u{j}@mail.example" for j in range(100))) for i in range(100)]
+    rows += [(200, "zz account u1@mail.example"), (201, "zz account QX-77-1234")]
+    found = personal_data.personal_data(docs(*rows), support=1).where("size(found) > 0").collect()
+    assert [(r["doc_id"], s["kind"], s["start"], s["end"]) for r in found for s in r["found"]] == [(201, "email", 11, 21)]
+
+
 def test_languages_of_held_out_texts(docs):
     draw = random.Random(4)
     parts = {"en": "th ing and er on the".split(), "xx": "zu vr kal mo rru ix".split()}
