@@ -33,6 +33,7 @@ FORMS = {
 SIGNS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9]", "phone": r"\+[0-9]"}
 # Any word with a digit or an at sign may be an identifier.
 TOKEN = r"(?:\G|(?<=[\x20\x09-\x0D]))(?=[^\x20\x09-\x0D0-9@]*+[0-9@])[^\x20\x09-\x0D]++"
+BLANKS = r"[\x20\x09-\x0D]+"
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
 # Characters before a match in which its two words of context are looked for.
 CONTEXT = 100
@@ -40,9 +41,10 @@ PUNCTUATION = ".,;:!?()[]{}<>\"'*#&$%"
 
 
 def context(gap: Column) -> Column:
-    """The last two words of the text before a match, in lower case; empty if there are fewer."""
+    """The last two words before a match that begins a word, in lower case with one space between; else empty."""
     near = F.lower(F.substring(gap, -CONTEXT, CONTEXT))
-    return F.regexp_extract(near, rf"({WORD})[\x20\x09-\x0D]+({WORD})[\x20\x09-\x0D]*$", 0)
+    words = F.regexp_extract(near, rf"{WORD}{BLANKS}{WORD}(?={BLANKS}\z)", 0)
+    return F.regexp_replace(words, BLANKS, " ")
 
 
 def matches(form: str, sign: str) -> Column:
@@ -96,7 +98,7 @@ def trusted_patterns(docs: DataFrame, seeds: DataFrame, tokens: DataFrame, suppo
     """
     supported = seeds.where("context <> ''").groupBy("kind", "context")
     supported = supported.agg(F.countDistinct("value").alias("seeds"), F.count("*").alias("known"))
-    words_of = F.split("context", r"[\x20\x09-\x0D]+")
+    words_of = F.split("context", " ")
     pair = F.xxhash64(F.element_at(words_of, 1), F.element_at(words_of, 2)).alias("pair")
     supported = stored(supported.where(F.col("seeds") >= support).select("kind", "context", "known", pair), "contexts")
     words = F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))

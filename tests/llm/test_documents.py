@@ -109,6 +109,14 @@ def test_personal_data_by_form_and_context(docs):
     assert len(found) == len(rows)
 
 
+def test_contexts_are_the_same_in_wrapped_text(docs):
+    # Made-up numbers; no way of spacing the label stands before five of them.
+    gaps = [(" ", " "), ("  ", " "), ("\n", " "), (" ", "\n"), (" ", "\t "), ("\r\n", "  ")]
+    rows = [(i, f"so my{a}account{b}+1 555 010 {1000 + i}") for i, (a, b) in enumerate(gaps)]
+    found = personal_data.personal_data(docs(*rows, (20, "so my \n account\n\nQX-77-1234"))).where("size(found) > 0").collect()
+    assert [(r["doc_id"], s["kind"], s["start"], s["end"]) for r in found for s in r["found"]] == [(20, "phone", 17, 27)]
+
+
 def test_every_supported_context_is_followed_up(docs):
     # Made-up addresses after 10,000 different words, and a label that comes last in every order.
     rows = [(i, " ".join(f"w{i}x{j} is u{j}@mail.example" for j in range(100))) for i in range(100)]
