@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtline.llm.components import connected_components
 from courtline.llm.shingles import blocks, distinct_shingles, shingle_hashes
 from courtline.llm.tables import stored, text_or_empty
 
@@ -157,8 +158,10 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, bands: int = 32) -
 
     Signatures are cut into ``bands``; in each band, every text is compared with
     the smallest doc_id that shares the band, so a group of copies gives one
-    pair for each member and not all pairs. Returns doc_id, near_id and jaccard
-    of the five-word shingles, for pairs at or above ``similarity``.
+    pair for each member and not all pairs. Texts that share a band but are not
+    linked by these pairs are then compared with one another. Returns doc_id,
+    near_id and jaccard of the five-word shingles, for pairs at or above
+    ``similarity``.
 
     Texts without words are near nothing. Rows without doc_id are left out, as
     no pair could name them, and rows that repeat a doc_id count once.
@@ -184,12 +187,20 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, bands: int = 32) -
     texts = docs.where("doc_id is not null").select("doc_id", text_or_empty().alias("text")).groupBy("doc_id").agg(F.min("text").alias("text"))
     keys = stored(texts.mapInArrow(banded, f"doc_id {id_type}, band binary"), "bands")
     first = keys.groupBy("band").agg(F.min("doc_id").alias("near_id"))
-    pairs = keys.join(first, "band").where("doc_id <> near_id").select("doc_id", "near_id").distinct()
+    led = stored(keys.join(first, "band").where("doc_id <> near_id").select("doc_id", "near_id").distinct(), "led")
     jaccard = F.pandas_udf(compared, "double")
     other = texts.select(F.col("doc_id").alias("near_id"), F.col("text").alias("near_text"))
-    return (
-        pairs.join(texts, "doc_id")
-        .join(other, "near_id")
-        .select("doc_id", "near_id", jaccard("text", "near_text").alias("jaccard"))
-        .where(F.col("jaccard") >= similarity)
-    )
+
+    def near(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(texts, "doc_id").join(other, "near_id")
+        return both.select("doc_id", "near_id", jaccard("text", "near_text").alias("jaccard")).where(F.col("jaccard") >= similarity)
+
+    linked = stored(near(led), "linked")
+    groups = connected_components(linked.select(F.col("doc_id").alias("a"), F.col("near_id").alias("b")))
+    members = keys.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    members = stored(members.select("band", "doc_id", F.coalesce("component", "doc_id").alias("group")), "members")
+    split = members.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    members = stored(members.join(split.select("band"), "band", "left_semi"), "open-bands")
+    on = (F.col("a.band") == F.col("b.band")) & (F.col("a.doc_id") > F.col("b.doc_id")) & (F.col("a.group") != F.col("b.group"))
+    rest = members.alias("a").join(members.alias("b"), on).select("a.doc_id", F.col("b.doc_id").alias("near_id")).distinct()
+    return linked.unionByName(near(rest.join(led, ["doc_id", "near_id"], "left_anti")))

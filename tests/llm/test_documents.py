@@ -201,6 +201,20 @@ def test_near_duplicates_are_verified(docs):
     assert [(r["doc_id"], r["near_id"], round(r["jaccard"], 3)) for r in found.collect()] == [(2, 1, 0.995)]
 
 
+def test_near_duplicates_behind_less_similar_texts(docs):
+    draw = random.Random(7)
+    words = [f"w{i}" for i in range(400)]
+
+    def edited(name, edits):
+        at = set(draw.sample(range(4, 396, 5), edits))
+        return " ".join(f"{name}x{i}" if i in at else w for i, w in enumerate(words))
+
+    # Forty earlier versions share every band of the last two, but none is near enough to them.
+    rows = [*((i, edited(i, 11)) for i in range(40)), (40, " ".join(words)), (41, edited(41, 8))]
+    found = fingerprints.near_duplicates(docs(*rows)).collect()
+    assert [(r["doc_id"], r["near_id"]) for r in found] == [(41, 40)]
+
+
 def test_empty_table(docs, vocabulary):
     none = docs((1, "x")).where("doc_id > 1")
     for result in (
