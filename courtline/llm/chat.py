@@ -70,10 +70,12 @@ def formatted_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     leaf. Returns tree, leaf, rank, formatted and learned: the places
     (start, end) of the assistant's words in formatted, in code points.
 
-    Null roles and texts are empty, a null score is 0, and a message whose parent
-    does not exist is a root. ``node`` must be unique in its tree; messages in a
+    Null roles and texts are empty, a null score is 0, a null tree is a tree like
+    any other, and a message whose parent does not exist is a root. ``node`` must be unique in its tree; messages in a
     circle belong to no path. Other columns are ignored.
     """
+    # A structure is equal to another with the same null inside, so joins match it.
+    messages = messages.withColumn("tree", F.struct("tree"))
     paths = branch_paths(messages)
     scored = paths.join(messages.select("tree", "node", F.coalesce("score", F.lit(0.0)).alias("score")), ["tree", "node"])
     per_branch = scored.groupBy("tree", "leaf").agg(F.avg("score").alias("score"), F.count("*").alias("turns"))
@@ -103,7 +105,7 @@ def formatted_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     whole = placed.groupBy("tree", "leaf", "rank").agg(F.array_sort(F.collect_list(part)).alias("turns"))
     spans = F.transform(F.filter("turns", lambda t: t["learned"]), lambda t: F.struct(t["start"], t["end"]))
     return whole.select(
-        "tree", "leaf", "rank", F.concat_ws("", F.col("turns.turn")).alias("formatted"), spans.alias("learned")
+        "tree.tree", "leaf", "rank", F.concat_ws("", F.col("turns.turn")).alias("formatted"), spans.alias("learned")
     )
 
 

@@ -29,3 +29,10 @@ def test_long_chain(spark):
     rows = [(1, i, i - 1 if i else None, "user", str(i), 0.0) for i in range(70)]
     found = chat.read_back(chat.formatted_branches(spark.createDataFrame(rows, TREE))).first()
     assert [t["text"] for t in found["turns"]] == [str(i) for i in range(70)]
+
+
+def test_conversation_without_id(spark):
+    rows = [(None, 1, "user", "hi"), (None, 2, "assistant", "hello"), (None, 3, "user", "bye"), (7, 1, "user", "other")]
+    messages = chat.conversation_messages(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"))
+    found = chat.read_back(chat.formatted_branches(messages)).collect()
+    assert {r["tree"]: [t["text"] for t in r["turns"]] for r in found} == {None: ["hi", "hello", "bye"], 7: ["other"]}
