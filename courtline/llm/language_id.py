@@ -28,6 +28,8 @@ UNKNOWN = "und"
 # Letters with a symbol of their own; rarer ones share one that no sample holds.
 LETTERS = 250
 SEGMENT = 128
+# Letters from which on a text's phrases tell language from random characters.
+JUDGED = 10
 
 Sample = tuple[tuple[str, str], ...]
 
@@ -172,8 +174,10 @@ def documents_in_known_languages(docs: DataFrame, sample: Sample, most_phrases:
     """The rows of ``docs`` whose text is in a language of the sample, unchanged.
 
     Texts without letters go, and those of which no automaton knows phrases of
-    two letters on average, such as keys and random characters.
+    two letters on average, such as keys and random characters. A text of fewer
+    than ``JUDGED`` letters is too short for that average and stays.
     """
     found = identified_languages(docs, sample)
-    known = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("phrase_rate") <= most_phrases))
+    short = ~F.col("text").rlike(rf"(?:\p{{L}}\P{{L}}*+){{{JUDGED}}}")
+    known = found.where((F.col("lang_pred") != UNKNOWN) & ((F.col("phrase_rate") <= most_phrases) | short))
     return known.select(*docs.columns)

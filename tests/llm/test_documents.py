@@ -139,6 +139,9 @@ def test_languages_of_held_out_texts(docs):
     assert all(r["lang_pred"] == (r["lang"] or "und") and 0 <= r["score"] <= 1 for r in found)
     kept = language_id.documents_in_known_languages(docs(*rows, (98, None), (99, "12 + 3")), sample)
     assert kept.count() == len(rows)
+    # Made-up short texts and a random key.
+    short = docs((1, "o"), (2, "Pfad"), (3, "qjwqzjkwqzfqjwbq"), (4, "7"))
+    assert sorted(r["doc_id"] for r in language_id.documents_in_known_languages(short, sample).collect()) == [1, 2]
 
 
 def test_longest_matches_of_the_automaton():
