@@ -109,15 +109,15 @@ def set_describer(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     def several(sets: list[np.ndarray], id_type: pa.DataType) -> pa.RecordBatch:
         values, n = np.unique(np.concatenate(sets), return_counts=True)
         values, n = values[n > 1].view(np.int64), n[n > 1]
-        none = [pa.nulls(1, t) for t in (id_type, *[pa.int64()] * (2 + BITMAP))]
+        none = [pa.nulls(1, t) for t in (id_type, *[pa.int64()] * (3 + BITMAP))]
         lists = [pa.array([x], pa.list_(pa.int64())) for x in (values, n)]
-        return pa.RecordBatch.from_arrays([*none, *lists], ["doc_id", "n_shingles", "key", *BITS, "lists", "counts"])
+        return pa.RecordBatch.from_arrays([*none, *lists], ["doc_id", "digest", "n_shingles", "key", *BITS, "lists", "counts"])
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: list[np.ndarray] = []
         counted = 0
         for batch in batches:
-            ids = batch.column("doc_id")
+            ids, digests = batch.column("doc_id"), batch.column("digest")
             sizes, keys, bitmaps = [], [], []
             for shingles in distinct_shingles(batch.column("text"), words):
                 sizes.append(len(shingles))
@@ -131,7 +131,7 @@ def set_describer(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
             bits = np.array(bitmaps, np.int64).reshape(-1, BITMAP)
             own = [pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), *(pa.array(bits[:, i]) for i in range(BITMAP))]
             none = [pa.nulls(len(sizes), pa.list_(pa.int64()))] * 2
-            yield pa.RecordBatch.from_arrays([ids, *own, *none], ["doc_id", "n_shingles", "key", *BITS, "lists", "counts"])
+            yield pa.RecordBatch.from_arrays([ids, digests, *own, *none], ["doc_id", "digest", "n_shingles", "key", *BITS, "lists", "counts"])
         if seen:
             yield several(seen, ids.type)
 
@@ -240,6 +240,11 @@ def true_links(docs: DataFrame, pairs: DataFrame, sets: DataFrame, words: int, p
     return stored(likely.join(left, "a").join(right, "b").where(near("a_text", "b_text")).select("a", "b"), "near")
 
 
+def text_digest() -> Column:
+    """Tells the texts of rows that share a doc_id apart."""
+    return F.xxhash64(text_or_empty())
+
+
 def linked_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents of ``docs(doc_id, text)`` that are linked by near-equal texts.
 
@@ -250,11 +255,17 @@ def linked_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     A text with fewer words has its whole word sequence as its only shingle; an
     empty or null text has none and is linked to nothing. A null doc_id stays
     null and links to others only through an equal text that has one. Rows that
-    repeat a doc_id are reported one by one, and other columns are ignored.
+    repeat a doc_id are reported one by one, each with the links of its own text,
+    and other columns are ignored.
     """
-    rows = docs.select("doc_id", text_or_empty().alias("text"))
+    return linked_rows(docs, words, percent).drop("digest")
+
+
+def linked_rows(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``linked_documents`` with the digest of each row's text."""
+    rows = docs.select("doc_id", text_or_empty().alias("text"), text_digest().alias("digest"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    columns = ", ".join(f"{name} long" for name in ("n_shingles", "key", *BITS))
+    columns = ", ".join(f"{name} long" for name in ("digest", "n_shingles", "key", *BITS))
     schema = f"doc_id {id_type}, {columns}, lists array<long>, counts array<long>"
     described = stored(map_texts(rows, set_describer(words), schema), "sets")
     texts = described.where("key is not null")
@@ -293,22 +304,24 @@ def linked_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     rest = rest.select(F.col("a.key").alias("a"), F.col("b.key").alias("b")).distinct()
     near = near.unionByName(true_links(rows, rest, sets, words, percent))
 
-    names = sets.select("key", "doc_id")
+    # Nodes are texts and not ids, as one doc_id may stand on several; the smallest has the smallest doc_id.
+    names = sets.select("key", F.struct("doc_id", "key").alias("name"))
     links = near.join(names.toDF("a", "from"), "a").join(names.toDF("b", "to"), "b")
     groups = connected_components(links.select(F.col("from").alias("a"), F.col("to").alias("b")))
-    found = names.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    found = found.select("key", F.coalesce("component", "doc_id").alias("component_id"))
-    return texts.join(found, "key", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
-    )
+    found = names.join(groups.withColumnRenamed("node", "name"), "name", "left")
+    found = found.select("key", F.coalesce("component", "name")["doc_id"].alias("component_id"))
+    component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
+    return texts.join(found, "key", "left").select("doc_id", "digest", "n_shingles", component)
 
 
 def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` that stay when one document of each linked group does, with all their columns.
 
     The one with the smallest doc_id stays. Documents without words and rows
-    without doc_id all stay.
+    without doc_id all stay. Where a doc_id stands on several texts, each stays
+    or goes by its own links.
     """
-    groups = linked_documents(docs, words, percent)
-    gone = groups.where("doc_id <> component_id").select(never_null("doc_id").alias("__gone")).distinct()
-    return docs.join(stored(gone, "gone"), never_null("doc_id") == F.col("__gone"), "left_anti")
+    groups = linked_rows(docs, words, percent)
+    gone = groups.where("doc_id <> component_id").select(never_null("doc_id").alias("__gone"), F.col("digest").alias("__digest"))
+    same = (never_null("doc_id") == F.col("__gone")) & (text_digest() == F.col("__digest"))
+    return docs.join(stored(gone.distinct(), "gone"), same, "left_anti")

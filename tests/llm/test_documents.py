@@ -96,6 +96,13 @@ def test_linked_documents_equal_brute_force(docs):
     assert jaccard_join.without_near_duplicates(docs(*ODD)).count() == len(ODD)
 
 
+def test_near_copy_leaves_other_texts_of_its_id(docs):
+    text = " ".join(f"w{i}" for i in range(100))
+    other = " ".join(f"v{i}" for i in range(100))
+    left = jaccard_join.without_near_duplicates(docs((1, text), (5, text + " more"), (5, other), (7, other + " more")))
+    assert sorted((r["doc_id"], r["text"]) for r in left.collect()) == [(1, text), (5, other)]
+
+
 def test_personal_data_by_form_and_context(docs):
     # Made-up contacts; the last texts hold account numbers of a form that no pattern knows.
     rows = [(i, f"hello my account +1 555 010 {1000 + i} thanks") for i in range(12)]
