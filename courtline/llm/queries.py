@@ -17,6 +17,7 @@ from courtline.llm.personal_data import KINDS, count_of, personal_data, spans_te
 from courtline.llm.sharding import interleaved_shards
 from courtline.llm.tables import read_documents
 from courtline.llm.tokens import token_counts
+from courtline.llm.toxicity import toxicity_model, toxicity_scores
 
 TOKEN_LIMIT = 1024
 
@@ -87,3 +88,16 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of all documents and how near they are to an edited text and to the next document."""
     return neighbour_fingerprints(read_documents(spark, data_dir))
+
+
+def unlabelled(doc_id: str = "doc_id") -> Column:
+    """A fixed third of the documents whose labels no model may learn from."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1, F.lit(False))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic every document is, learned from the labels that are not held out."""
+    docs = read_documents(spark, data_dir)
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    model = toxicity_model(docs, labels.where(~unlabelled()))
+    return toxicity_scores(docs, model).select("doc_id", unlabelled().alias("held_out"), "score", "predicted")
