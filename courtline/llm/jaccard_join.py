@@ -12,11 +12,12 @@ Long lists are those that several of some few thousand neighbouring documents ar
 on; a bitmap of fixed size marks the longest of them. Documents with the same
 shingles are searched as one.
 
-Components need links, not all pairs. A first pass compares everyone on a list
-with one leader, which joins most groups of copies with one comparison a member.
-A second pass compares the rest: those that share a short list but are not yet
-in one component. In both, a parity bitmap of 1,024 bits proves most pairs too
-different before their shingles are looked at.
+Components need links, not all pairs. Each pass compares everyone on a list with
+a few leaders, which joins most groups of copies with few comparisons a member. The
+last step compares the rest: those that share a short list but are not yet in
+one component. A set's place in the order of its lists bounds the size of the
+partners it can first meet on each, and a parity bitmap of 1,024 bits proves most
+other pairs too different before their shingles are looked at.
 """
 
 from __future__ import annotations
@@ -44,6 +45,9 @@ LENGTH_BITS = 24
 MARKED_LISTS = 1 << (LENGTH_BITS - 3)
 # Bits of the filters that keep rows without a partner out of shuffles.
 FILTER_BITS = 1 << 24
+# Passes with a few leaders a list before all others on it are compared.
+LEADER_PASSES = 2
+LEADERS = 4
 
 
 def set_key(shingles: np.ndarray) -> int:
@@ -72,6 +76,14 @@ def short_lists(shingles: np.ndarray, marks: np.ndarray, percent: int) -> np.nda
     return np.concatenate([shingles[~is_long], shingles[is_long]])[:kept]
 
 
+def largest_partners(n: int, lists: int, percent: int) -> np.ndarray:
+    """For each of a set's first ``lists`` lists, the most shingles that a partner first met there can have.
+
+    It shares none of the lists before, so what is left of the set has to be enough.
+    """
+    return (100 + percent) * (n - np.arange(lists)) // percent - n
+
+
 def long_list_marks(found: DataFrame) -> np.ndarray:
     """The bitmap of long lists from ``found(list, n)``, the documents counted on each in some block."""
     lists = stored(found.groupBy("list").agg(F.least(F.sum("n"), F.lit(1000)).alias("n")), "long-lists")
@@ -147,16 +159,17 @@ def list_entries(words: int, percent: int, marks: np.ndarray) -> Callable[[Itera
 
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists, keys = [], []
+            lists, keys, sizes, most = [], [], [], []
             for shingles in distinct_shingles(batch.column("text"), words):
                 if len(shingles):
                     lists.append(short_lists(shingles, marks, percent).astype(np.uint32))
                     keys.append(set_key(shingles))
+                    sizes.append(len(shingles))
+                    most.append(largest_partners(len(shingles), len(lists[-1]), percent))
             if lists:
-                own = np.repeat(np.array(keys, np.int64), [len(x) for x in lists])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(lists).view(np.int32)), pa.array(own)], ["list", "key"]
-                )
+                own = [np.repeat(np.array(x, t), [len(x) for x in lists]) for x, t in ((keys, np.int64), (sizes, np.int32))]
+                columns = [np.concatenate(lists).view(np.int32), *own, np.concatenate(most).astype(np.int32)]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["list", "key", "size", "most"])
 
     return enter
 
@@ -169,6 +182,14 @@ def may_be_near(percent: int) -> Column:
     return sizes & (differing <= both - 2 * least_overlap(both, percent))
 
 
+def possibly_near(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs(a, b)`` of set keys that sizes and bitmaps leave open."""
+    left, right = (sets.drop("doc_id").withColumnRenamed("key", f"{side}_key").alias(side) for side in ("a", "b"))
+    both = pairs.withColumnsRenamed({"a": "left", "b": "right"})
+    both = both.join(left, F.col("left") == F.col("a_key")).join(right, F.col("right") == F.col("b_key"))
+    return both.where(may_be_near(percent)).select(F.col("left").alias("a"), F.col("right").alias("b"))
+
+
 def possibly_in(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
     """The rows whose ``column`` is in that of ``wanted``, and a few others.
 
@@ -221,8 +242,8 @@ def true_links(docs: DataFrame, pairs: DataFrame, sets: DataFrame, words: int, p
 
     def near(left: pd.Series, right: pd.Series) -> pd.Series:
         result = []
-        for texts in zip(left, right, strict=True):
-            few, many = sorted(distinct_shingles(pa.array(texts, pa.large_string()), words), key=len)
+        for sets in zip(*(distinct_shingles(pa.array(x, pa.large_string()), words) for x in (left, right)), strict=True):
+            few, many = sorted(sets, key=len)
             shared = probed_overlap(few, many)
             result.append(100 * shared >= percent * (len(few) + len(many) - shared))
         return pd.Series(result, dtype=bool)
@@ -240,6 +261,54 @@ def true_links(docs: DataFrame, pairs: DataFrame, sets: DataFrame, words: int, p
     return stored(likely.join(left, "a").join(right, "b").where(near("a_text", "b_text")).select("a", "b"), "near")
 
 
+def shared_list_links(docs: DataFrame, shared: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links that connect all near sets on the lists ``shared(list, key, size, most)``: a, b.
+
+    A pass compares the members of a list with a few leaders, unless they are in
+    a leader's component already. The first has the same leaders wherever it can,
+    among them the smallest set, which a passage common to many documents links
+    to most others. Later ones draw leaders list by list, so that members with
+    links to few others meet many of them.
+    Passes are repeated while comparing all others would take more pairs than
+    there are entries. The last step compares all that are left, so nothing
+    depends on the number of passes.
+    """
+    limit, links, groups = shared.count(), None, None
+    for turn in range(LEADER_PASSES + 1):
+        members = shared.withColumn("group", F.col("key"))
+        if groups is not None:
+            members = shared.join(groups.withColumnRenamed("node", "key"), "key", "left")
+            members = members.withColumn("group", F.coalesce("component", "key")).drop("component")
+        members = stored(members, "grouped")
+        if turn:
+            orders = [F.xxhash64(F.lit(turn), F.lit(i), "list", "key") for i in range(LEADERS)]
+        else:
+            orders = [F.col("size").cast("long"), F.col("key")]
+        leaders = [F.min(F.struct(order.alias("order"), "key", "size", "most", "group")).alias(f"leader{i}") for i, order in enumerate(orders)]
+        parts = members.groupBy("list", "group").agg(F.count("*").alias("n"), *leaders)
+        lists = parts.groupBy("list").agg(
+            F.array(*(F.min(f"leader{i}") for i in range(len(leaders)))).alias("leaders"),
+            F.count("*").alias("groups"),
+            ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"),
+        )
+        lists = stored(lists.where("groups > 1"), "open-lists")
+        apart = members.join(lists.select("list", "leaders"), "list").select("list", "key", "size", "most", "group", "leaders")
+        if turn == LEADER_PASSES or (lists.agg(F.sum("pairs")).first()[0] or 0) <= limit:
+            # Bitmaps are compared within the join, so that pairs that cannot be near are never rows.
+            apart = stored(apart.drop("leaders", "size").join(sets.drop("doc_id"), "key"), "apart")
+            on = (F.col("a.list") == F.col("b.list")) & (F.col("a.key") < F.col("b.key")) & (F.col("a.group") != F.col("b.group"))
+            on &= (F.col("a.size") <= F.col("b.most")) & (F.col("b.size") <= F.col("a.most")) & may_be_near(percent)
+            pairs = apart.alias("a").join(apart.alias("b"), on).select(F.col("a.key").alias("a"), F.col("b.key").alias("b"))
+            found = true_links(docs, pairs.distinct(), sets, words, percent)
+            return found if links is None else links.unionByName(found)
+        pairs = apart.withColumn("leader", F.explode("leaders"))
+        pairs = pairs.where("group <> leader.group and size <= leader.most and leader.size <= most")
+        pairs = pairs.select(F.least("leader.key", "key").alias("a"), F.greatest("leader.key", "key").alias("b")).distinct()
+        found = true_links(docs, possibly_near(pairs, sets, percent), sets, words, percent)
+        links = found if links is None else links.unionByName(found)
+        groups = connected_components(links)
+
+
 def text_digest() -> Column:
     """Tells the texts of rows that share a doc_id apart."""
     return F.xxhash64(text_or_empty())
@@ -279,30 +348,15 @@ def linked_rows(docs: DataFrame, words: int, percent: int) -> DataFrame:
         described.where("key is null").select(F.inline(F.arrays_zip("lists", "counts"))).toDF("list", "n")
     )
 
-    entries = map_texts(rows.where("doc_id is not null"), list_entries(words, percent, marks), "list int, key long")
+    entries = map_texts(rows.where("doc_id is not null"), list_entries(words, percent, marks), "list int, key long, size int, most int")
     entries = stored(entries, "entries")
-    entries = possibly_in(entries, "list", entries.groupBy("list").count().where("count > 1"))
-    leaders = entries.groupBy("list").agg(F.min("key").alias("leader"), F.max("key").alias("last")).where("leader < last")
-    shared = stored(entries.join(leaders.drop("last"), "list").select("list", "key", "leader").distinct(), "shared")
-
-    def sized(name: str) -> DataFrame:
-        return sets.drop("doc_id").alias(name)
-
-    led = shared.where("key <> leader").select("key", "leader").distinct()
-    led = led.join(sized("a"), F.col("a.key") == F.col("leader")).join(sized("b"), F.col("b.key") == led["key"])
-    led = led.where(may_be_near(percent)).select(F.col("a.key").alias("a"), F.col("b.key").alias("b"))
-    near = true_links(rows, led, sets, words, percent)
-    groups = connected_components(near)
-
-    joined = shared.select("list", "key").join(groups.withColumnRenamed("node", "key"), "key", "left")
-    joined = stored(joined.withColumn("group", F.coalesce("component", "key")).drop("component"), "grouped")
-    split = joined.groupBy("list").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    open_lists = joined.join(split.select("list"), "list", "left_semi").join(sets.drop("doc_id"), "key")
-    open_lists = stored(open_lists, "open-lists")
-    on = (F.col("a.list") == F.col("b.list")) & (F.col("a.key") < F.col("b.key")) & (F.col("a.group") != F.col("b.group"))
-    rest = open_lists.alias("a").join(open_lists.alias("b"), on & may_be_near(percent))
-    rest = rest.select(F.col("a.key").alias("a"), F.col("b.key").alias("b")).distinct()
-    near = near.unionByName(true_links(rows, rest, sets, words, percent))
+    lists = entries.groupBy("list").agg(
+        F.min("key").alias("first"), F.max("key").alias("last"), F.min("size").alias("smallest"), F.max("most").alias("largest")
+    )
+    lists = lists.where("first < last").drop("first", "last")
+    shared = possibly_in(entries, "list", lists).join(lists, "list").where("most >= smallest and size <= largest")
+    shared = stored(shared.drop("smallest", "largest").distinct(), "shared")
+    near = shared_list_links(rows, shared, sets, words, percent)
 
     # Nodes are texts and not ids, as one doc_id may stand on several; the smallest has the smallest doc_id.
     names = sets.select("key", F.struct("doc_id", "key").alias("name"))
