@@ -35,25 +35,23 @@ SIGNS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9]", "ph
 TOKEN = r"(?:\G|(?<=[\x20\x09-\x0D]))(?=[^\x20\x09-\x0D0-9@]*+[0-9@])[^\x20\x09-\x0D]++"
 BLANKS = r"[\x20\x09-\x0D]+"
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
-# Characters before a match in which its two words of context are looked for.
-CONTEXT = 100
 PUNCTUATION = ".,;:!?()[]{}<>\"'*#&$%"
 
 
-def context(gap: Column) -> Column:
+def context(gap: Column, reach: int) -> Column:
     """The last two words before a match that begins a word, in lower case with one space between; else empty."""
-    near = F.lower(F.substring(gap, -CONTEXT, CONTEXT))
+    near = F.lower(F.substring(gap, -reach, reach))
     words = F.regexp_extract(near, rf"{WORD}{BLANKS}{WORD}(?={BLANKS}\z)", 0)
     return F.regexp_replace(words, BLANKS, " ")
 
 
-def matches(form: str, sign: str) -> Column:
+def matches(form: str, sign: str, reach: int) -> Column:
     """Matches of a form in ``text``, in order: skipped characters before each, the match and its context."""
     whole = rf"(?s)\G(.*?)({form})"
     gaps = F.regexp_extract_all("text", F.lit(whole), F.lit(1))
     hits = F.regexp_extract_all("text", F.lit(whole), F.lit(2))
     found = F.zip_with(
-        gaps, hits, lambda gap, hit: F.struct(F.length(gap).alias("gap"), hit.alias("value"), context(gap).alias("context"))
+        gaps, hits, lambda gap, hit: F.struct(F.length(gap).alias("gap"), hit.alias("value"), context(gap, reach).alias("context"))
     )
     return F.when(F.col("text").rlike(sign), found)
 
@@ -69,7 +67,7 @@ def is_valid(kind: Column, value: Column) -> Column:
     )
 
 
-def located_matches(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def located_matches(docs: DataFrame, reach: int) -> tuple[DataFrame, DataFrame]:
     """The rows of ``docs(doc_id, text)`` by number, and all matches with their places.
 
     Returns (row, doc_id) and (row, kind, start, end, value, context). A row has
@@ -78,7 +76,7 @@ def located_matches(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     forms = {**FORMS, "token": TOKEN}
     signs = {**SIGNS, "token": "[0-9@]"}
     numbered = F.monotonically_increasing_id().alias("row")
-    found = stored(docs.select(numbered, "doc_id", *(matches(forms[k], signs[k]).alias(k) for k in forms)), "matches")
+    found = stored(docs.select(numbered, "doc_id", *(matches(forms[k], signs[k], reach).alias(k) for k in forms)), "matches")
     each = None
     for kind in forms:
         own = found.select("row", F.lit(kind).alias("kind"), F.posexplode(kind).alias("n", "m"))
@@ -105,7 +103,8 @@ def trusted_patterns(docs: DataFrame, seeds: DataFrame, tokens: DataFrame, suppo
     pairs = docs.select(words.alias("words")).select(
         F.explode(F.zip_with("words", F.slice("words", 2, F.size("words")), lambda a, b: F.xxhash64(a, b))).alias("pair")
     )
-    occurrences = possibly_in(pairs, "pair", supported).groupBy("pair").agg(F.count("*").alias("occurrences"))
+    # Counted before they meet the contexts, so that the work follows the words and not how many contexts there are.
+    occurrences = possibly_in(pairs.groupBy("pair").agg(F.count("*").alias("occurrences")), "pair", supported)
     patterns = stored(supported.join(occurrences, "pair").drop("pair"), "patterns")
 
     # Counted before the join, so that a common context is not one task's work.
@@ -123,24 +122,32 @@ def trusted_patterns(docs: DataFrame, seeds: DataFrame, tokens: DataFrame, suppo
     return scores.where(F.col("score") >= trust).select("kind", "context", "score")
 
 
-def personal_data(docs: DataFrame, support: int = 5, trust: float = 0.5, rounds: int = 3) -> DataFrame:
+def personal_data(
+    docs: DataFrame, support: int = 5, trust: float = 0.5, rounds: int = 3, reach: int = 100, shortest: int = 5
+) -> DataFrame:
     """Spans of personal data in every whole text of ``docs(doc_id, text)``.
 
     Returns one row for each row of ``docs``: doc_id, base (spans with a known
     form) and found (spans by context only), both arrays of (start, order, kind,
     end) in code points, by start.
 
+    A context counts if ``support`` different seeds follow it and at least the
+    share ``trust`` of what follows it is personal, after ``rounds`` of scoring.
+    Its two words lie within ``reach`` characters before the identifier, and
+    identifiers found by context have at least ``shortest`` characters; known
+    forms have neither bound.
+
     A null or empty text has no spans, rows that repeat are searched one by one,
     and other columns are ignored.
     """
     texts = docs.select("doc_id", text_or_empty().alias("text"))
-    rows, located = located_matches(texts)
+    rows, located = located_matches(texts, reach)
     located = stored(located, "located")
     base = located.where("kind <> 'token'").where(is_valid(F.col("kind"), F.col("value")))
     tokens = located.where("kind = 'token'")
     edge = F.length("value") - F.length(F.ltrim("value", F.lit(PUNCTUATION)))
     tokens = tokens.withColumn("start", F.col("start") + edge).withColumn("value", F.trim("value", F.lit(PUNCTUATION)))
-    tokens = tokens.withColumn("end", F.col("start") + F.length("value")).where(F.length("value") > 4)
+    tokens = tokens.withColumn("end", F.col("start") + F.length("value")).where(F.length("value") >= shortest)
     overlap = (
         (base["row"] == tokens["row"]) & (base["start"] < tokens["end"]) & (base["end"] > tokens["start"])
     )
