@@ -41,7 +41,10 @@ def conversation_messages(conversations: DataFrame) -> DataFrame:
 
 
 def branch_paths(messages: DataFrame) -> DataFrame:
-    """All messages of every root-to-leaf path: tree, leaf, node and height, the distance from the leaf."""
+    """All messages of every root-to-leaf path: tree, leaf, node and height, the distance from the leaf.
+
+    A way up that is longer than its tree leads into a circle and is no path.
+    """
     nodes = messages.select("tree", "node", "parent")
     parents = nodes.where("parent is not null").select("tree", F.col("parent").alias("node"))
     leaves = nodes.join(parents, ["tree", "node"], "left_anti")
@@ -49,8 +52,9 @@ def branch_paths(messages: DataFrame) -> DataFrame:
     # ``above`` lies ``reach`` steps over ``node``; a parent that is missing ends the path.
     jumps = nodes.join(nodes.select("tree", F.col("node").alias("parent")), ["tree", "parent"])
     jumps = stored(jumps.select("tree", "node", F.col("parent").alias("above")), "jumps-1")
+    largest = nodes.groupBy("tree").count().agg(F.max("count")).first()[0] or 0
     reach = 1
-    while not jumps.isEmpty():
+    while reach <= largest and not jumps.isEmpty():
         further = paths.join(jumps, ["tree", "node"]).select(
             "tree", "leaf", F.col("above").alias("node"), (F.col("height") + reach).alias("height")
         )
@@ -60,7 +64,8 @@ def branch_paths(messages: DataFrame) -> DataFrame:
         jumps = stored(
             jumps.join(upper, ["tree", "above"]).select("tree", "node", F.col("top").alias("above")), f"jumps-{reach}"
         )
-    return paths
+    endless = jumps.select("tree", F.col("node").alias("leaf"))
+    return paths.join(endless, ["tree", "leaf"], "left_anti")
 
 
 def formatted_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -71,8 +76,9 @@ def formatted_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     (start, end) of the assistant's words in formatted, in code points.
 
     Null roles and texts are empty, a null score is 0, a null tree is a tree like
-    any other, and a message whose parent does not exist is a root. ``node`` must be unique in its tree; messages in a
-    circle belong to no path. Other columns are ignored.
+    any other, and a message whose parent does not exist is a root. ``node`` must be
+    unique in its tree. Messages in a circle and their replies belong to no path.
+    Other columns are ignored.
     """
     # A structure is equal to another with the same null inside, so joins match it.
     messages = messages.withColumn("tree", F.struct("tree"))

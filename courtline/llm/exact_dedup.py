@@ -105,11 +105,11 @@ def without_exact_duplicates(docs: DataFrame, capacity: int = 1000) -> DataFrame
 
     One row of each group of equal texts is left, also where whole rows repeat.
     """
-    stay = stored(
-        exact_duplicates(docs, capacity).where("kept").select(F.col("doc_id").alias("__stay"), "text_sha256"), "stay"
-    )
-    left = docs.join(stay.select("__stay"), docs["doc_id"].eqNullSafe(F.col("__stay")), "left_semi")
-    again = stay.groupBy("__stay").count().where("count > 1")
-    if again.isEmpty():
-        return left
-    return left.withColumn("__digest", text_digest()).dropDuplicates(["doc_id", "__digest"]).drop("__digest")
+    kept = exact_duplicates(docs, capacity).where("kept")
+    stay = stored(kept.select(F.col("doc_id").alias("__stay"), F.unhex("text_sha256").alias("__text")), "stay")
+    # One doc_id may stand on several texts, of which not all stay.
+    same = F.col("doc_id").eqNullSafe(F.col("__stay")) & (F.col("__digest") == F.col("__text"))
+    left = docs.withColumn("__digest", text_digest()).join(stay, same, "left_semi")
+    if not stay.groupBy("__stay", "__text").count().where("count > 1").isEmpty():
+        left = left.dropDuplicates(["doc_id", "__digest"])
+    return left.drop("__digest")

@@ -20,6 +20,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from courtline.llm.tables import text_or_empty
 
@@ -42,8 +43,16 @@ def encoding(vocabulary: str) -> tiktoken.Encoding:
     )
 
 
+@functools.cache
+def library(vocabulary: str) -> Tokenizer:
+    return Tokenizer.from_file(vocabulary)
+
+
 def token_ids(text: str, vocabulary: str) -> np.ndarray:
-    return encoding(vocabulary).encode_to_numpy(text, allowed_special="all")
+    try:
+        return encoding(vocabulary).encode_to_numpy(text, allowed_special="all")
+    except ValueError:  # its split pattern gives up on a million blanks in a row
+        return np.array(library(vocabulary).encode(text, add_special_tokens=False).ids, np.uint32)
 
 
 @functools.cache

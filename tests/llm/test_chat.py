@@ -36,3 +36,14 @@ def test_conversation_without_id(spark):
     messages = chat.conversation_messages(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"))
     found = chat.read_back(chat.formatted_branches(messages)).collect()
     assert {r["tree"]: [t["text"] for t in r["turns"]] for r in found} == {None: ["hi", "hello", "bye"], 7: ["other"]}
+
+
+def test_circles_are_no_paths(spark):
+    rows = [(1, 1, None, "user", "hi", 0.0), (1, 2, 1, "assistant", "yes", 0.0), (2, 1, 2, "user", "a", 0.0),
+            (2, 2, 1, "user", "b", 0.0), (2, 3, 2, "user", "reply to a circle", 0.0), (2, 4, None, "user", "alone", 0.0)]
+    found = chat.read_back(chat.formatted_branches(spark.createDataFrame(rows, TREE), branches=9)).collect()
+    assert sorted([t["text"] for t in r["turns"]] for r in found) == [["alone"], ["hi", "yes"]]
+
+
+def test_no_messages(spark):
+    assert chat.formatted_branches(spark.createDataFrame([], TREE)).count() == 0

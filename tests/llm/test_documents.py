@@ -96,6 +96,23 @@ def test_linked_documents_equal_brute_force(docs):
     assert jaccard_join.without_near_duplicates(docs(*ODD)).count() == len(ODD)
 
 
+def test_common_passage_does_not_link_documents(docs):
+    # Every text has the same 80 words and 8 to 30 of its own; fewer of its own would link it to others.
+    passage = " ".join(f"p{i}" for i in range(80))
+    texts = [passage + "".join(f" w{i}x{j}" for j in range(8 + i % 23)) for i in range(300)]
+    texts += [texts[0] + " more", passage, passage + " a b", texts[29]]
+    found = {r["doc_id"]: r["component_id"] for r in jaccard_join.linked_documents(docs(*enumerate(texts)), words=4, percent=85).collect()}
+    sets = [{tuple(w[i : i + 4]) for i in range(len(w) - 3)} for w in (t.split() for t in texts)]
+    group = list(range(len(sets)))
+    for b in range(len(sets)):
+        for a in range(b):
+            if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    assert found == dict(enumerate(group))
+    assert len(set(group)) > 100
+
+
 def test_near_copy_leaves_other_texts_of_its_id(docs):
     text = " ".join(f"w{i}" for i in range(100))
     other = " ".join(f"v{i}" for i in range(100))
@@ -103,6 +120,20 @@ def test_near_copy_leaves_other_texts_of_its_id(docs):
     assert sorted((r["doc_id"], r["text"]) for r in left.collect()) == [(1, text), (5, other)]
 
 
+def test_exact_copy_goes_though_its_id_stays(docs):
+    left = exact_dedup.without_exact_duplicates(docs((1, "B"), (5, "A"), (5, "B"), (5, "A"), (None, None), (None, "")))
+    assert sorted((r["doc_id"] or 0, r["text"] or "") for r in left.collect()) == [(0, ""), (1, "B"), (5, "A")]
+
+
+def test_very_long_white_space(docs, vocabulary):
+    rows = docs((1, " " * 1_000_000), (2, "a" + "\n" * 1_200_000 + "b"))
+    counts = {r["doc_id"]: r["n_tokens"] for r in tokens.token_counts(rows, vocabulary).collect()}
+    library = Tokenizer.from_file(vocabulary)
+    assert counts == {r["doc_id"]: len(library.encode(r["text"]).ids) for r in rows.collect()}
+    packed = packing.packed_sequences(rows, vocabulary).groupBy("doc_id").agg({"length": "sum"})
+    assert {r[0]: r[1] - 1 for r in packed.collect()} == counts
+
+
 def test_personal_data_by_form_and_context(docs):
     # Made-up contacts; the last texts hold account numbers of a form that no pattern knows.
     rows = [(i, f"hello my account +1 555 010 {1000 + i} thanks") for i in range(12)]
