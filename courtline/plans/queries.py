@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtline.operators import audit
 from courtline.operators import documents as docs
 from courtline.operators import graph as gr
 from courtline.operators import leaders as ld
@@ -21,9 +22,11 @@ from courtline.operators import coverage as cov
 from courtline.operators import incremental as inc
 from courtline.operators import store as st
 from courtline.operators.ordering import number_in_order
+from courtline.operators.projection import fit_points_model, project_points
+from courtline.operators.ratings import player_impact_ratings as impact_ratings
 from courtline.plans import warehouse as wh
 from courtline.plans.build import Build, spread
-from courtline.schemas import INGEST_ORDER
+from courtline.schemas import INGEST_ORDER, RECORD_KEY
 from courtline.session import run_folder
 from courtline.sources import box_scores as bx
 from courtline.sources.tables import read_table
@@ -435,3 +438,36 @@ def stream_into_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     return sj.fan_out(spark, _events(data_dir))
+
+
+# Ratings, projections and audits --------------------------------------------
+
+PROJECTED_SEASON = "2024-25"
+
+
+def player_impact_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each player moves the scoring margin, teammates and opponents allowed for."""
+    b = Build(spark, data_dir)
+    return impact_ratings(b.records, b.games, b.players)
+
+
+def project_player_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points of every player-game of a season as projected from the seasons before it."""
+    model = run_folder(spark, "points-model")
+    records = Build(spark, data_dir).records
+    # The few columns that the model needs; it reads them several times.
+    records = records.select(*RECORD_KEY, "season_label", "points", "minutes_played_seconds").checkpoint()
+    fit_points_model(records, PROJECTED_SEASON, model)
+    games = records.filter(F.col("season_label") == PROJECTED_SEASON).select(*RECORD_KEY, "points")
+    return project_points(games, model).select(*RECORD_KEY, "points", "projected_points")
+
+
+def correction_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which landed line changed which stat of a player's game, from what to what."""
+    return audit.correction_history(rec.typed_entries(bx.parse_lines(Build(spark, data_dir).lines)))
+
+
+def reconcile_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stat lines that the landed files and the event log do not agree on."""
+    landed = Build(spark, data_dir).records
+    return audit.compare_record_sets(landed, stream_into_warehouse(spark, data_dir), ("landed", "streamed"))
