@@ -38,8 +38,9 @@ def materialize_changelog(changelog: DataFrame) -> DataFrame:
                          F.when(use_row, wrapped).otherwise(F.col("_top")).alias("_m"))
     m = F.col("_m")
     raw_id = utrim(F.when(F.col("topic") == TEAM_TOPIC, m["SOURCE_TEAM_ID"]).otherwise(m["SOURCE_PERSON_ID"]))
-    # "123.0" is an id only as a JSON number, not as text.
-    is_text = F.col("value").rlike(r'"SOURCE_(?:TEAM|PERSON)_ID"\s*:\s*"')
+    # "123.0" is an id only as a JSON number, not as text; a message may hold the other topic's id, too.
+    is_text = F.when(F.col("topic") == TEAM_TOPIC, F.col("value").rlike(r'"SOURCE_TEAM_ID"\s*:\s*"')).otherwise(
+        F.col("value").rlike(r'"SOURCE_PERSON_ID"\s*:\s*"'))
     form = F.when(is_text, F.lit("^[-+]?[0-9]+$")).otherwise(F.lit(r"^[-+]?[0-9]+(\.0+)?$"))
     entity = F.when(F.regexp_like(raw_id, form), whole_number(raw_id))
     rows = body.filter(F.col("topic").isin(TEAM_TOPIC, PLAYER_TOPIC)).select(

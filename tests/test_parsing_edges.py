@@ -66,3 +66,10 @@ def test_changelog_ids(spark):
     rows = [(str(i), v, "TEAM_STREAM_TOTALS", 0, i, dt.datetime(2026, 1, 8)) for i, v in enumerate(values)]
     found = dashboard.materialize_changelog(spark.createDataFrame(rows, LOG_SCHEMA)).collect()
     assert sorted(r["entity_id"] for r in found) == [124, 125]
+
+
+def test_changelog_keeps_a_player_whose_message_names_a_team_too(spark):
+    value = '{"SOURCE_PERSON_ID": 7.0, "SOURCE_TEAM_ID": "12", "DISPLAY_NAME": "Ana Lopes", "TOTAL_POINTS": 4}'
+    rows = [("7", value, "PLAYER_STREAM_TOTALS", 0, 0, dt.datetime(2026, 1, 8))]
+    found = dashboard.materialize_changelog(spark.createDataFrame(rows, LOG_SCHEMA)).collect()
+    assert [(r["entity_id"], r["name"], r["total_points"]) for r in found] == [(7, "Ana Lopes", 4)]
