@@ -350,12 +350,11 @@ def linked_rows(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
     entries = map_texts(rows.where("doc_id is not null"), list_entries(words, percent, marks), "list int, key long, size int, most int")
     entries = stored(entries, "entries")
-    lists = entries.groupBy("list").agg(
-        F.min("key").alias("first"), F.max("key").alias("last"), F.min("size").alias("smallest"), F.max("most").alias("largest")
-    )
-    lists = lists.where("first < last").drop("first", "last")
-    shared = possibly_in(entries, "list", lists).join(lists, "list").where("most >= smallest and size <= largest")
-    shared = stored(shared.drop("smallest", "largest").distinct(), "shared")
+    # Most lists have one entry; they go by a plain count before anything else is gathered.
+    entries = stored(possibly_in(entries, "list", entries.groupBy("list").count().where("count > 1")).distinct(), "repeated")
+    lists = entries.groupBy("list").agg(F.count("*").alias("n"), F.min("size").alias("smallest"), F.max("most").alias("largest"))
+    shared = entries.join(lists.where("n > 1").drop("n"), "list").where("most >= smallest and size <= largest")
+    shared = stored(shared.drop("smallest", "largest"), "shared")
     near = shared_list_links(rows, shared, sets, words, percent)
 
     # Nodes are texts and not ids, as one doc_id may stand on several; the smallest has the smallest doc_id.
