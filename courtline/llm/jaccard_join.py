@@ -2,21 +2,24 @@
 
 Two documents are linked if they share at least T shingles, with T following
 from their sizes. The inverted lists of a document's shingles are divided as in
-DivideSkip: T - 1 of them, the longest, are skipped, and the short ones that are
-left are merged. Any partner stands on one of the short lists, whatever the
-order of length, as long as it is the same for all documents. Spark's sort-based
-shuffle does the merging, over all documents at once; the skipped lists are then
-probed by binary search, but only for the candidates found.
+DivideSkip: T - c of them, the longest, are skipped, and the short ones that are
+left are merged. Any partner stands on c of the short lists, whatever the order
+of length, as long as it is the same for all documents. Spark's sort-based
+shuffle does the merging, over all documents at once, and counts on how many lists
+two documents meet; the skipped lists are then probed by binary search, but only
+for the candidates found.
 
 Long lists are those that several of some few thousand neighbouring documents are
 on; a bitmap of fixed size marks the longest of them. Documents with the same
 shingles are searched as one.
 
-Components need links, not all pairs. Each pass compares everyone on a list with
-a few leaders, which joins most groups of copies with few comparisons a member. The
-last step compares the rest: those that share a short list but are not yet in
-one component. A set's place in the order of its lists bounds the size of the
-partners it can first meet on each, and a parity bitmap of 1,024 bits proves most
+Meetings are counted on lists with few documents only, as all pairs of a crowded
+list would be too many. Partners that meet too rarely there share a crowded list.
+On those, components need links, not all pairs: each pass compares everyone on a
+list with a few leaders, which joins most groups of copies with few comparisons a
+member. The last step compares the rest: those that share a crowded list but are
+not yet in one component. A set's place in the order of its lists bounds the size
+of the partners it can meet on each, and a parity bitmap of 1,024 bits proves most
 other pairs too different before their shingles are looked at.
 """
 
@@ -45,6 +48,11 @@ LENGTH_BITS = 24
 MARKED_LISTS = 1 << (LENGTH_BITS - 3)
 # Bits of the filters that keep rows without a partner out of shuffles.
 FILTER_BITS = 1 << 24
+# Sets on a list up to which all its pairs are counted.
+FEW = 16
+# Short lists on which partners meet beyond the first: a fixed number and one for so many shingles.
+SPARE_LISTS = 3
+SHINGLES_A_SPARE_LIST = 50
 # Passes with a few leaders a list before all others on it are compared.
 LEADER_PASSES = 2
 LEADERS = 4
@@ -64,24 +72,31 @@ def parity_bitmap(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def meetings(n: int, percent: int) -> int:
+    """On how many short lists a set of ``n`` shingles meets each partner that is no smaller."""
+    return min(-(-percent * n // 100), 1 + SPARE_LISTS + n // SHINGLES_A_SPARE_LIST)
+
+
 def short_lists(shingles: np.ndarray, marks: np.ndarray, percent: int) -> np.ndarray:
-    """The shingles whose lists are merged: all but the T - 1 last in the order of length.
+    """The shingles whose lists are merged: all but the last in the order of length.
 
-    Any partner has at least ``percent`` of this set's size and shares as much.
+    Any partner shares at least ``percent`` of this set's shingles, so it is on as
+    many of these lists as ``meetings`` says for the smaller of the two.
     """
     n = len(shingles)
-    kept = n - -(-percent * n // 100) + 1
+    kept = n - -(-percent * n // 100) + meetings(n, percent)
     bit = shingles >> np.uint64(64 - LENGTH_BITS)
     is_long = (marks[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
     return np.concatenate([shingles[~is_long], shingles[is_long]])[:kept]
 
 
-def largest_partners(n: int, lists: int, percent: int) -> np.ndarray:
-    """For each of a set's first ``lists`` lists, the most shingles that a partner first met there can have.
+def largest_partners(n: int, places: np.ndarray, percent: int) -> np.ndarray:
+    """For a set's lists by their ``places``, the most shingles of a partner whose meetings are not complete before.
 
-    It shares none of the lists before, so what is left of the set has to be enough.
+    It shares less than all of its ``meetings`` before, so what is left of the set has to be enough.
     """
-    return (100 + percent) * (n - np.arange(lists)) // percent - n
+    missed = np.maximum(places - meetings(n, percent) + 1, 0)
+    return (100 + percent) * (n - missed) // percent - n
 
 
 def long_list_marks(found: DataFrame) -> np.ndarray:
@@ -154,32 +169,37 @@ def list_entries(words: int, percent: int, marks: np.ndarray) -> Callable[[Itera
     """The entries of each text on its short lists.
 
     A list goes by 32 bits of its shingle. Where two share them, their documents
-    meet for nothing, but none is missed.
+    meet for nothing, but none is missed: a set with both on its lists needs one
+    meeting less.
     """
 
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists, keys, sizes, most = [], [], [], []
+            lists, most, sets = [], [], []
             for shingles in distinct_shingles(batch.column("text"), words):
                 if len(shingles):
-                    lists.append(short_lists(shingles, marks, percent).astype(np.uint32))
-                    keys.append(set_key(shingles))
-                    sizes.append(len(shingles))
-                    most.append(largest_partners(len(shingles), len(lists[-1]), percent))
+                    n, short = len(shingles), short_lists(shingles, marks, percent).astype(np.uint32)
+                    own, places = np.unique(short, return_index=True)
+                    lists.append(own)
+                    most.append(largest_partners(n, places, percent))
+                    sets.append((set_key(shingles), n, max(meetings(n, percent) - len(short) + len(own), 1)))
             if lists:
-                own = [np.repeat(np.array(x, t), [len(x) for x in lists]) for x, t in ((keys, np.int64), (sizes, np.int32))]
-                columns = [np.concatenate(lists).view(np.int32), *own, np.concatenate(most).astype(np.int32)]
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["list", "key", "size", "most"])
+                keys, sizes, needed = np.repeat(np.array(sets, np.int64), [len(x) for x in lists], axis=0).T
+                columns = [np.concatenate(lists).view(np.int32), keys, *(x.astype(np.int32) for x in (sizes, np.concatenate(most), needed))]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["list", "key", "size", "most", "needed"])
 
     return enter
 
 
+def sizes_near(percent: int) -> Column:
+    return F.least("a.size", "b.size") * 100 >= F.greatest("a.size", "b.size") * percent
+
+
 def may_be_near(percent: int) -> Column:
     """Whether sets a and b, by sizes and bitmaps, can share enough shingles."""
     both = F.col("a.size") + F.col("b.size")
     differing = reduce(lambda x, y: x + y, (F.bit_count(F.col(f"a.{i}").bitwiseXOR(F.col(f"b.{i}"))) for i in BITS))
-    sizes = F.least("a.size", "b.size") * 100 >= F.greatest("a.size", "b.size") * percent
-    return sizes & (differing <= both - 2 * least_overlap(both, percent))
+    return sizes_near(percent) & (differing <= both - 2 * least_overlap(both, percent))
 
 
 def possibly_near(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -261,8 +281,20 @@ def true_links(docs: DataFrame, pairs: DataFrame, sets: DataFrame, words: int, p
     return stored(likely.join(left, "a").join(right, "b").where(near("a_text", "b_text")).select("a", "b"), "near")
 
 
-def shared_list_links(docs: DataFrame, shared: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links that connect all near sets on the lists ``shared(list, key, size, most)``: a, b.
+def often_met(entries: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets that meet on enough of the lists ``entries(list, key, size, most, needed)``: a, b.
+
+    Every list has at most ``FEW`` sets, so there are few pairs an entry.
+    """
+    on = (F.col("a.list") == F.col("b.list")) & (F.col("a.key") < F.col("b.key")) & sizes_near(percent)
+    on &= (F.col("a.size") <= F.col("b.most")) & (F.col("b.size") <= F.col("a.most"))
+    met = entries.alias("a").join(entries.alias("b"), on)
+    met = met.select(F.col("a.key").alias("a"), F.col("b.key").alias("b"), F.least("a.needed", "b.needed").alias("needed"))
+    return met.groupBy("a", "b", "needed").count().where("count >= needed").select("a", "b")
+
+
+def crowded_list_links(docs: DataFrame, shared: DataFrame, links: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
+    """``links`` and those that connect all near sets on the lists ``shared(list, key, size, most)``: a, b.
 
     A pass compares the members of a list with a few leaders, unless they are in
     a leader's component already. The first has the same leaders wherever it can,
@@ -273,12 +305,10 @@ def shared_list_links(docs: DataFrame, shared: DataFrame, sets: DataFrame, words
     there are entries. The last step compares all that are left, so nothing
     depends on the number of passes.
     """
-    limit, links, groups = shared.count(), None, None
+    limit = shared.count()
     for turn in range(LEADER_PASSES + 1):
-        members = shared.withColumn("group", F.col("key"))
-        if groups is not None:
-            members = shared.join(groups.withColumnRenamed("node", "key"), "key", "left")
-            members = members.withColumn("group", F.coalesce("component", "key")).drop("component")
+        groups = connected_components(links).withColumnRenamed("node", "key")
+        members = shared.join(groups, "key", "left").withColumn("group", F.coalesce("component", "key")).drop("component")
         members = stored(members, "grouped")
         if turn:
             orders = [F.xxhash64(F.lit(turn), F.lit(i), "list", "key") for i in range(LEADERS)]
@@ -299,14 +329,11 @@ def shared_list_links(docs: DataFrame, shared: DataFrame, sets: DataFrame, words
             on = (F.col("a.list") == F.col("b.list")) & (F.col("a.key") < F.col("b.key")) & (F.col("a.group") != F.col("b.group"))
             on &= (F.col("a.size") <= F.col("b.most")) & (F.col("b.size") <= F.col("a.most")) & may_be_near(percent)
             pairs = apart.alias("a").join(apart.alias("b"), on).select(F.col("a.key").alias("a"), F.col("b.key").alias("b"))
-            found = true_links(docs, pairs.distinct(), sets, words, percent)
-            return found if links is None else links.unionByName(found)
+            return links.unionByName(true_links(docs, pairs.distinct(), sets, words, percent))
         pairs = apart.withColumn("leader", F.explode("leaders"))
         pairs = pairs.where("group <> leader.group and size <= leader.most and leader.size <= most")
         pairs = pairs.select(F.least("leader.key", "key").alias("a"), F.greatest("leader.key", "key").alias("b")).distinct()
-        found = true_links(docs, possibly_near(pairs, sets, percent), sets, words, percent)
-        links = found if links is None else links.unionByName(found)
-        groups = connected_components(links)
+        links = links.unionByName(true_links(docs, possibly_near(pairs, sets, percent), sets, words, percent))
 
 
 def text_digest() -> Column:
@@ -348,14 +375,16 @@ def linked_rows(docs: DataFrame, words: int, percent: int) -> DataFrame:
         described.where("key is null").select(F.inline(F.arrays_zip("lists", "counts"))).toDF("list", "n")
     )
 
-    entries = map_texts(rows.where("doc_id is not null"), list_entries(words, percent, marks), "list int, key long, size int, most int")
+    entries = map_texts(rows.where("doc_id is not null"), list_entries(words, percent, marks), "list int, key long, size int, most int, needed int")
     entries = stored(entries, "entries")
     # Most lists have one entry; they go by a plain count before anything else is gathered.
     entries = stored(possibly_in(entries, "list", entries.groupBy("list").count().where("count > 1")).distinct(), "repeated")
     lists = entries.groupBy("list").agg(F.count("*").alias("n"), F.min("size").alias("smallest"), F.max("most").alias("largest"))
-    shared = entries.join(lists.where("n > 1").drop("n"), "list").where("most >= smallest and size <= largest")
+    shared = entries.join(lists.where("n > 1"), "list").where("most >= smallest and size <= largest")
     shared = stored(shared.drop("smallest", "largest"), "shared")
-    near = shared_list_links(rows, shared, sets, words, percent)
+    pairs = possibly_near(often_met(shared.where(F.col("n") <= FEW).drop("n"), percent), sets, percent)
+    near = true_links(rows, pairs, sets, words, percent)
+    near = crowded_list_links(rows, shared.where(F.col("n") > FEW).drop("n", "needed"), near, sets, words, percent)
 
     # Nodes are texts and not ids, as one doc_id may stand on several; the smallest has the smallest doc_id.
     names = sets.select("key", F.struct("doc_id", "key").alias("name"))
