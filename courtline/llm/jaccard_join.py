@@ -48,7 +48,7 @@ LENGTH_BITS = 24
 MARKED_LISTS = 1 << (LENGTH_BITS - 3)
 # Bits of the filters that keep rows without a partner out of shuffles.
 FILTER_BITS = 1 << 24
-# Sets on a list up to which all its pairs are counted.
+# Documents on a list up to which all its pairs are counted.
 FEW = 16
 # Short lists on which partners meet beyond the first: a fixed number and one for so many shingles.
 SPARE_LISTS = 3
@@ -281,10 +281,15 @@ def true_links(docs: DataFrame, pairs: DataFrame, sets: DataFrame, words: int, p
     return stored(likely.join(left, "a").join(right, "b").where(near("a_text", "b_text")).select("a", "b"), "near")
 
 
+def entries_on(entries: DataFrame, lists: DataFrame) -> DataFrame:
+    return possibly_in(entries, "list", lists).join(lists.select("list"), "list", "left_semi")
+
+
 def often_met(entries: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets that meet on enough of the lists ``entries(list, key, size, most, needed)``: a, b.
 
-    Every list has at most ``FEW`` sets, so there are few pairs an entry.
+    Every list has at most ``FEW`` entries, so there are few pairs an entry. Equal
+    texts enter one by one and make a pair count for more, which only lets it through.
     """
     on = (F.col("a.list") == F.col("b.list")) & (F.col("a.key") < F.col("b.key")) & sizes_near(percent)
     on &= (F.col("a.size") <= F.col("b.most")) & (F.col("b.size") <= F.col("a.most"))
@@ -378,13 +383,11 @@ def linked_rows(docs: DataFrame, words: int, percent: int) -> DataFrame:
     entries = map_texts(rows.where("doc_id is not null"), list_entries(words, percent, marks), "list int, key long, size int, most int, needed int")
     entries = stored(entries, "entries")
     # Most lists have one entry; they go by a plain count before anything else is gathered.
-    entries = stored(possibly_in(entries, "list", entries.groupBy("list").count().where("count > 1")).distinct(), "repeated")
-    lists = entries.groupBy("list").agg(F.count("*").alias("n"), F.min("size").alias("smallest"), F.max("most").alias("largest"))
-    shared = entries.join(lists.where("n > 1"), "list").where("most >= smallest and size <= largest")
-    shared = stored(shared.drop("smallest", "largest"), "shared")
-    pairs = possibly_near(often_met(shared.where(F.col("n") <= FEW).drop("n"), percent), sets, percent)
+    lists = stored(entries.groupBy("list").count().where("count > 1"), "lists")
+    few, crowded = (entries_on(entries, lists.where(x)) for x in (F.col("count") <= FEW, F.col("count") > FEW))
+    pairs = possibly_near(often_met(stored(few, "few"), percent), sets, percent)
     near = true_links(rows, pairs, sets, words, percent)
-    near = crowded_list_links(rows, shared.where(F.col("n") > FEW).drop("n", "needed"), near, sets, words, percent)
+    near = crowded_list_links(rows, stored(crowded.drop("needed").distinct(), "crowded"), near, sets, words, percent)
 
     # Nodes are texts and not ids, as one doc_id may stand on several; the smallest has the smallest doc_id.
     names = sets.select("key", F.struct("doc_id", "key").alias("name"))
