@@ -61,6 +61,11 @@ def test_nested_key_does_not_hide_a_missing_one(spark):
     assert any(v.endswith("oints: missing") for v in found)
 
 
+def test_field_types_are_derived_once_a_message(spark):
+    found = docs.validate_documents(log_df(spark, [_event()]))
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("<[^<>]*>") == 1
+
+
 def test_changelog_ids(spark):
     values = ['{"SOURCE_TEAM_ID": "123.0"}', '{"SOURCE_TEAM_ID": 124.0}', '{"SOURCE_TEAM_ID": "125"}', '{"SOURCE_TEAM_ID": "n/a"}']
     rows = [(str(i), v, "TEAM_STREAM_TOTALS", 0, i, dt.datetime(2026, 1, 8)) for i, v in enumerate(values)]
