@@ -94,3 +94,9 @@ def test_batch_load_is_idempotent(spark, sf001, scratch):
     assert sorted(once.collect()) == sorted(twice.collect())
     store = st.TableStore(spark, f"{scratch}/wh")
     assert store.read("records").count() == _records(spark, sf001).count()
+
+
+def test_jobs_read_stored_records_and_not_the_landed_lines_again(spark, sf001):
+    build = Build(spark, sf001)
+    for model in (build.teams, build.players, build.games):
+        assert "from_json" not in model._jdf.queryExecution().optimizedPlan().toString()
