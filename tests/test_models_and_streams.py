@@ -100,3 +100,13 @@ def test_jobs_read_stored_records_and_not_the_landed_lines_again(spark, sf001):
     build = Build(spark, sf001)
     for model in (build.teams, build.players, build.games):
         assert "from_json" not in model._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_decoding_holds_no_messages_in_memory(spark, sf001, monkeypatch):
+    def held(self, *_):
+        raise AssertionError("messages are cached")
+
+    monkeypatch.setattr(type(spark.range(0)), "persist", held)
+    valid, rejects = sj.decode_stream(spark, sj.LogSource(sf001, "player_game_events"))
+    log = spark.read.parquet(f"{sf001}/player_game_events.parquet")
+    assert valid.count() + rejects.count() == log.count() and rejects.filter("reason is null").isEmpty()
