@@ -9,6 +9,10 @@ sides meet in an equijoin, and the edit distance decides.
 
 A chunk pair leaves only a quarter of a word open, so few words share one,
 however large the vocabulary is.
+
+Tables of words compress so well that Spark takes them for small ones and would
+send them whole to every executor by way of the driver. All joins here therefore
+ask for a shuffle of both sides.
 """
 
 from __future__ import annotations
@@ -63,7 +67,7 @@ def near_words(words: DataFrame) -> DataFrame:
         F.col("word").alias("b"), F.col("n").alias("n_b"), F.inline(F.concat(chunk_pairs(0), chunk_pairs(1)))
     )
     once = (F.length("a") < F.length("b")) | (F.col("a") < F.col("b"))
-    met = chunks.join(grams, ["letters", "part", "left", "right"])
+    met = chunks.join(grams.hint("merge"), ["letters", "part", "left", "right"])
     # A letter inserted beside an equal one breaks either of two runs, so a pair may be met twice.
     return met.where(once & (F.levenshtein("a", "b", 1) == 1)).select("a", "n_a", "b", "n_b").distinct()
 
@@ -76,7 +80,7 @@ def followed(forms: DataFrame) -> DataFrame:
     """
     while True:
         after = forms.select(F.col("word").alias("root"), F.col("root").alias("after"))
-        further = forms.join(after, "root", "left")
+        further = forms.join(after.hint("merge"), "root", "left")
         further = further.select("word", F.coalesce("after", "root").alias("root"), F.col("after").isNotNull().alias("moved"))
         further = stored(further, "roots")
         forms = further.drop("moved")
@@ -106,7 +110,7 @@ def spelling_variants(docs: DataFrame, least_length: int = 5, least_count: int =
     both = pairs.select(F.col("a").alias("word"), F.col("b").alias("near"), F.col("n_b").alias("near_n"))
     both = both.unionByName(pairs.select(F.col("b").alias("word"), F.col("a").alias("near"), F.col("n_a").alias("near_n")))
     best = F.min(F.struct((-F.col("near_n")).alias("rank"), "near", "near_n")).alias("best")
-    near = words.join(both.groupBy("word").agg(F.count("*").alias("n_near"), best), "word", "left")
+    near = words.join(both.groupBy("word").agg(F.count("*").alias("n_near"), best).hint("merge"), "word", "left")
     usual = F.col("best.near_n") >= ratio * F.col("n")
     near = stored(
         near.select(
@@ -119,5 +123,5 @@ def spelling_variants(docs: DataFrame, least_length: int = 5, least_count: int =
         "forms",
     )
     roots = followed(near.where("form is not null").select("word", F.col("form").alias("root")))
-    found = near.join(roots, "word", "left")
+    found = near.join(roots.hint("merge"), "word", "left")
     return found.select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

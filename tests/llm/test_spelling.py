@@ -1,7 +1,7 @@
 import itertools
 from collections import Counter
 
-from courtline.llm.spelling import spelling_variants
+from courtline.llm.spelling import near_words, spelling_variants
 
 
 def one_edit(a, b):
@@ -57,3 +57,9 @@ def test_ties_go_to_the_first_in_order(docs):
 def test_no_words(docs):
     assert variants(docs((1, None), (2, "a b c"))) == {}
     assert variants(docs((1, "x")).where("false")) == {}
+
+
+def test_no_table_of_words_is_broadcast(docs):
+    words = docs(*enumerate(["cards", "carts", "carps", "harts"])).selectExpr("text as word", "doc_id + 3 as n")
+    plans = [near_words(words), spelling_variants(docs((1, "cards " * 9 + "carts " * 3)))]
+    assert all("Broadcast" not in df._jdf.queryExecution().executedPlan().toString() for df in plans)
