@@ -85,7 +85,8 @@ def season_leaders(records: DataFrame, teams: DataFrame, players: DataFrame, k:
 
 def team_directory(records: DataFrame, teams: DataFrame, leaders: DataFrame, titles: DataFrame) -> DataFrame:
     """Every regular-season team with display name, top scorer, top assister and titles."""
-    regular = records.filter(F.col("game_type") == "regular_season").select("source_team_id")
+    # Each team once: one id column of all records looks small enough to be sent whole to every executor.
+    regular = records.filter(F.col("game_type") == "regular_season").select("source_team_id").distinct()
     listed = teams.join(regular, "source_team_id", "left_semi")
     pivot = leaders.groupBy("source_team_id").agg(
         F.max(F.when(F.col("stat") == "points", F.col("display_name"))).alias("top_scorer"),

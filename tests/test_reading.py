@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from courtline.operators.leaders import team_directory
 from courtline.sources.tables import spread
 
 def in_many_splits(spark, df, path):
@@ -20,3 +21,14 @@ def test_rows_of_one_row_group_go_to_all_cores(spark, scratch):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
         spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
+def test_directory_looks_up_each_team_once(spark):
+    records = spark.createDataFrame([(1, "regular_season")] * 50 + [(2, "playoffs")], "source_team_id long, game_type string")
+    teams = spark.createDataFrame([(1, "AAA", "Port", "Gulls"), (2, "BBB", "Bay", "Owls")], "source_team_id long, team_tricode string, team_city string, team_name string")
+    leaders = spark.createDataFrame([], "source_team_id long, stat string, display_name string")
+    titles = spark.createDataFrame([], "source_team_id long, titles long")
+    found = team_directory(records, teams, leaders, titles)
+    assert [r["source_team_id"] for r in found.collect()] == [1]
+    semi = found._jdf.queryExecution().optimizedPlan().toString().split("LeftSemi")[1]
+    assert "Aggregate [source_team_id" in semi
