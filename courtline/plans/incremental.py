@@ -9,8 +9,9 @@ from courtline.operators import incremental as inc
 from courtline.operators import records as rec
 from courtline.operators.ordering import number_in_order
 from courtline.schemas import INGEST_ORDER
-from courtline.session import prepare, run_folder
+from courtline.session import checkpoint_root, prepare, run_folder
 from courtline.sources import box_scores as bx
+from courtline.sources.tables import spread
 from courtline.streaming.events import publish_events
 
 PREVIEW = 20
@@ -35,13 +36,16 @@ def run_incremental(spark: SparkSession, listings: DataFrame, loaded_games: Data
     already = inc.already_loaded_games(candidates, loaded)
     new = inc.new_games_by_date(candidates, watermarks, loaded)
 
-    parsed = bx.parse_lines(payload_lines)
+    parsed = bx.parse_lines(spread(payload_lines, "source_file", "line_no"))
     good = parsed.filter(F.col("reason").isNull())
     line_games = good.select("source_file", "file_modified", "line_no",
                              F.explode(F.array_distinct(F.map_values("gameId"))).alias("game_id"))
     latest_line = line_games.join(new.select("game_id"), "game_id", "left_semi").groupBy("game_id").agg(
         F.max(F.struct("file_modified", "source_file", "line_no")).alias("_l")).select(
         "game_id", "_l.file_modified", "_l.source_file", "_l.line_no")
+    # One row a new game, read several times below; without the copy, each time would parse the whole log again.
+    checkpoint_root(spark)
+    latest_line = latest_line.checkpoint()
     chosen_lines = payload_lines.join(latest_line.drop("game_id").distinct(),
                                       ["source_file", "file_modified", "line_no"], "left_semi")
     normalized = rec.normalize_records(chosen_lines, listings)
