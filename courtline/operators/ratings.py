@@ -42,22 +42,42 @@ def margin_weights(records: DataFrame, games: DataFrame) -> DataFrame:
     )
 
 
+def kept_by(df: DataFrame, key: str) -> DataFrame:
+    """Checkpoint a table dealt out by ``key``, so that later joins and sums by it move none of its rows.
+
+    Spark forgets how a table is dealt out if it was written with adaptive execution.
+    """
+    spark = df.sparkSession
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    # Joins and sums before this step are still planned adaptively.
+    df = df.checkpoint()
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return df.repartition(max(2 * spark.sparkContext.defaultParallelism, df.rdd.getNumPartitions()), key).checkpoint()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
 def ridge_solution(weights: DataFrame, row: str, column: str, target: str, penalty: float, tolerance: float) -> DataFrame:
     """Minimise the squared errors of ``target`` per ``row`` plus ``penalty`` times the squared solution.
 
     ``weights(row, column, weight, target)`` has the non-zero cells of the system.
     Returns ``column`` and solution, each within ``tolerance`` of the exact one:
     the distance is at most the length of the residual divided by ``penalty``.
+
+    The cells are dealt out by row once and then stay where they are. Each step sends
+    them one number a column and brings back only sums by column.
     """
     checkpoint_root(weights.sparkSession)
-    cells = weights.select(F.col(row).alias("row"), F.col(column).alias("column"), "weight", F.col(target).alias("target")).checkpoint()
+    cells = weights.select(F.col(row).alias("row"), F.col(column).alias("column"), "weight", F.col(target).alias("target"))
+    cells = kept_by(cells, "row")
     w = F.col("weight")
     start = cells.groupBy("column").agg(F.sum(w * F.col("target")).alias("residual"), (F.sum(w * w) + penalty).alias("scale"))
     state = start.select("column", "scale", F.lit(0.0).alias("solution"), "residual", (F.col("residual") / F.col("scale")).alias("way"))
     cells = cells.drop("target")
     while True:
-        sums = cells.join(state.select("column", "way"), "column").groupBy("row").agg(F.sum(w * F.col("way")).alias("sum"))
-        back = cells.join(sums, "row").groupBy("column").agg(F.sum(w * F.col("sum")).alias("back"))
+        sums = cells.join(F.broadcast(state.select("column", "way")), "column").groupBy("row").agg(F.sum(w * F.col("way")).alias("sum"))
+        back = cells.join(sums.hint("merge"), "row").groupBy("column").agg(F.sum(w * F.col("sum")).alias("back"))
         state = state.join(back, "column").withColumn("back", F.col("back") + penalty * F.col("way")).checkpoint()
         r, b, scale = F.col("residual"), F.col("back"), F.col("scale")
         length, now, along, mixed, squared = state.agg(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from courtline.operators import audit
 from courtline.operators import records as rec
 from courtline.operators.projection import fit_points_model, project_points
-from courtline.operators.ratings import margin_weights, player_impact_ratings
+from courtline.operators.ratings import kept_by, margin_weights, player_impact_ratings
 from courtline.schemas import RECORD_KEY
 from courtline.sources.box_scores import parse_lines
 
@@ -132,3 +132,13 @@ def test_differences_between_record_sets(spark):
         "e": ("landed_only", [], 7, None),
         "f": ("streamed_only", [], None, None),
     }
+
+
+def test_cells_stay_where_they_are(spark):
+    cells = spark.range(100).selectExpr("id % 9 as row", "id as column")
+    kept = kept_by(cells, "row")
+    sums = kept.groupBy("row").agg(F.sum("column").alias("sum"))
+    plan = kept.join(sums.hint("merge"), "row")._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+    assert kept.count() == 100
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
