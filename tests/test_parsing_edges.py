@@ -5,7 +5,8 @@ import json
 
 from pyspark.sql import functions as F
 
-from courtline.functions import is_not_whole_number, truncated
+from courtline.functions import is_not_whole_number, truncated, utrim
+from courtline.functions.text import is_blank
 from courtline.operators import documents as docs
 from courtline.schemas import LOG_SCHEMA, RECORD_FIELDS
 from courtline.sources import box_scores as bx
@@ -78,3 +79,19 @@ def test_changelog_keeps_a_player_whose_message_names_a_team_too(spark):
     rows = [("7", value, "PLAYER_STREAM_TOTALS", 0, 0, dt.datetime(2026, 1, 8))]
     found = dashboard.materialize_changelog(spark.createDataFrame(rows, LOG_SCHEMA)).collect()
     assert [(r["entity_id"], r["name"], r["total_points"]) for r in found] == [(7, "Ana Lopes", 4)]
+
+
+def test_cells_are_trimmed_without_a_pattern(spark):
+    texts = ["　 a b\x1f\n", "\x85 ", "", None, "​x"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    trimmed = df.select("i", utrim(F.col("t")).alias("t"), is_blank(F.col("t")).alias("blank"))
+    assert "regexp" not in trimmed.select("t")._jdf.queryExecution().optimizedPlan().toString()
+    rows = trimmed.orderBy("i").collect()
+    assert [r["t"] for r in rows] == ["a b", "", "", None, "​x"]
+    assert [r["blank"] for r in rows] == [False, True, True, True, False]
+
+
+def test_a_bad_cell_counts_only_at_a_row_of_the_line(spark):
+    values = ['{"gameId": {"0": "g"}, "points": {"0": 5, "1": "n/a"}}', '{"gameId": {"0": "g"}, "points": {"0": "n/a"}}']
+    parsed = bx.parse_lines(lines_df(spark, [("a.jsonl", v) for v in values])).orderBy("line_no")
+    assert [r["int_error"] for r in parsed.collect()] == [False, True]
