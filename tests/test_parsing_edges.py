@@ -81,6 +81,17 @@ def test_changelog_keeps_a_player_whose_message_names_a_team_too(spark):
     assert [(r["entity_id"], r["name"], r["total_points"]) for r in found] == [(7, "Ana Lopes", 4)]
 
 
+def test_payload_is_searched_once_for_each_field(spark):
+    decoded = ev.decoded_messages(ev.classify_messages(log_df(spark, [_event()])))
+    shown = spark.conf.get("spark.sql.debug.maxToStringFields")
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    try:
+        plan = decoded._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.debug.maxToStringFields", shown)
+    assert plan.count("[steals]") == 1
+
+
 def test_cells_are_trimmed_without_a_pattern(spark):
     texts = ["　 a b\x1f\n", "\x85 ", "", None, "​x"]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
