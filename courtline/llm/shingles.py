@@ -88,13 +88,12 @@ def hashed_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return mixed(sums * back[first]), first
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and the number of words of each text.
+def hashed_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``hashed_words`` for bytes of any length.
 
-    A very long text is hashed in runs that end at white space, so only its
-    words and not its bytes count for the memory needed.
+    They are hashed in runs that end at white space, so only their words and not
+    their number count for the memory needed.
     """
-    data, offsets = text_bytes(texts)
     hashes, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     at = 0
     while at < len(data):
@@ -104,7 +103,14 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         hashes.append(found)
         places.append(first + at)
         at = to
-    return np.concatenate(hashes), np.diff(np.searchsorted(np.concatenate(places), offsets))
+    return np.concatenate(hashes), np.concatenate(places)
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and the number of words of each text."""
+    data, offsets = text_bytes(texts)
+    hashes, places = hashed_runs(data, offsets)
+    return hashes, np.diff(np.searchsorted(places, offsets))
 
 
 def shingle_hashes(texts: pa.Array, k: int) -> tuple[np.ndarray, np.ndarray]:

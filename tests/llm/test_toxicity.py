@@ -46,6 +46,14 @@ def test_long_texts_and_odd_rows(docs, model):
     assert len({score for i, score, _ in found if i == 6}) == 1
 
 
+def test_learns_from_long_texts(docs, spark):
+    # Made-up texts of over 60,000 characters; only the long ones hold the made-up insults.
+    rows = [(i, "lorem ipsum dolor " * (3500 + i) + ("grobbel snarkel" if i % 2 else "sit amet")) for i in range(60)]
+    model = toxicity_model(docs(*rows), spark.createDataFrame([(i, i % 2) for i, _ in rows], "doc_id long, toxic int"))
+    found = toxicity_scores(docs((1, "lorem grobbel snarkel ipsum"), (2, "lorem sit amet ipsum")), model).collect()
+    assert {r["doc_id"]: r["predicted"] for r in found} == {1: 1, 2: 0}
+
+
 def test_without_a_sample(docs, spark):
     table = docs((1, "lorem"), (2, "ipsum"))
     labels = spark.createDataFrame([(1, 0), (2, None), (3, 1)], "doc_id long, toxic int")
